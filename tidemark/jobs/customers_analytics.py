@@ -48,3 +48,75 @@ def rfm_segment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def rfm_segment_summary_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The segment summary scored against approximate quartiles."""
     return rfm.rfm_segment_summary(rfm.rfm_customer_segments(_orders(spark, base_dir), AS_OF, exact=False))
+
+
+# -- cohorts, growth, customer value -------------------------------------------------
+
+COHORT_START = dt.date(2023, 1, 1)
+GROWTH_YEAR = 2024
+
+
+def retention_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort retention in long form from 2023 on."""
+    from tidemark.operators.cohorts import retention_matrix
+    return retention_matrix(_orders(spark, base_dir), COHORT_START)
+
+
+def retention_pivot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per cohort with retention for months 0-12."""
+    from tidemark.operators.cohorts import retention_matrix, retention_pivot
+    return retention_pivot(retention_matrix(_orders(spark, base_dir), COHORT_START))
+
+
+def retention_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Printable retention table with percent texts and a quality grade."""
+    from tidemark.operators.cohorts import retention_matrix, retention_pivot, retention_report
+    return retention_report(retention_pivot(retention_matrix(_orders(spark, base_dir), COHORT_START)))
+
+
+def cohort_ltv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per acquired customer after 3, 6 and 12 months, with a prediction."""
+    from tidemark.operators.cohorts import cohort_ltv, retention_matrix_exact
+    return cohort_ltv(retention_matrix_exact(_orders(spark, base_dir), COHORT_START))
+
+
+def year_over_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """2024 monthly revenue against 2023."""
+    from tidemark.operators.growth import year_over_year
+    return year_over_year(_orders(spark, base_dir), GROWTH_YEAR)
+
+
+def monthly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per month of 2024 from all orders."""
+    from tidemark.operators.growth import monthly_revenue
+    return monthly_revenue(_orders(spark, base_dir), GROWTH_YEAR)
+
+
+def moving_average_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily completed-order revenue with a trailing 7-day average."""
+    from tidemark.operators.growth import moving_average_revenue
+    return moving_average_revenue(_orders(spark, base_dir))
+
+
+def customer_ltv_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer lifetime value over all completed orders."""
+    from tidemark.operators.customer_value import customer_ltv
+    return customer_ltv(_orders(spark, base_dir))
+
+
+def new_vs_returning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New versus returning customers and revenue per month."""
+    from tidemark.operators.customer_value import new_vs_returning
+    return new_vs_returning(_orders(spark, base_dir))
+
+
+def purchase_sequence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's orders numbered in time order with the gap since the previous."""
+    from tidemark.operators.customer_value import purchase_sequence
+    return purchase_sequence(_orders(spark, base_dir))
+
+
+def churn_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers overdue by more than twice their usual purchase gap."""
+    from tidemark.operators.customer_value import churn_risk
+    return churn_risk(_orders(spark, base_dir), AS_OF, 2.0)
