@@ -15,9 +15,10 @@ from tidemark.streaming import upserts
 
 def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     use_utc(spark)
-    path = f"{base_dir.rstrip('/')}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    folder = base_dir.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
 
 
 def streaming_sales_staging_job(spark, base_dir):

@@ -92,7 +92,7 @@ def retention_matrix(orders: DataFrame, start: dt.date) -> DataFrame:
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
         div_round(F.col("customers") * 100, F.col("cohort_size"), 2).alias("retention_rate"),
         F.col("revenue").cast("double").alias("revenue"),
-        F.when(F.col("_n_rev") > 0, F.col("revenue") / F.col("_n_rev")).cast("double").alias("avg_revenue_per_customer"),
+        F.when(F.col("_n_rev") > 0, F.col("revenue").cast("double") / F.col("_n_rev")).alias("avg_revenue_per_customer"),
         F.col("cumulative_revenue").cast("double").alias("cumulative_revenue"),
         prev.cast("bigint").alias("prev_month_customers"),
         F.when(prev > 0, div_round((F.col("customers") - prev) * 100, prev, 2)).alias("month_over_month_change"),

@@ -62,14 +62,13 @@ def moving_average_revenue(orders: DataFrame, days: int = 7, status: str = "comp
     daily = done.groupBy(F.col("order_date").alias("day")).agg(F.sum("order_amount").alias("revenue"))
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    spread = daily.select(
-        F.date_add("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).alias("day"),
-        F.col("revenue").alias("contrib"))
+    spread = daily.select("day", "revenue", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k")).select(
+        F.date_add("day", F.col("_k")).alias("day"), F.col("revenue").alias("contrib"))
     window_sum = spread.groupBy("day").agg(F.sum("contrib").alias("_wsum"))
     zero = F.lit(0).cast("decimal(38,2)")
     out = calendar.join(daily, "day", "left").join(window_sum, "day", "left")
     return out.select(
         "day",
         F.coalesce(F.col("revenue"), zero).cast("double").alias("revenue"),
-        (F.coalesce(F.col("_wsum"), zero) / days).cast("double").alias("ma_7d"),
+        (F.coalesce(F.col("_wsum"), zero).cast("double") / days).alias("ma_7d"),
     )

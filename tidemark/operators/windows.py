@@ -138,13 +138,18 @@ def bisect_oversize_windows(spark: SparkSession, sized: DataFrame, windows, max_
     idx = F.size(F.filter(starts, lambda x: x <= us)) - 1
     v = sized.where(F.col(ts_col).isNotNull()).select(idx.alias("w"), us.alias("us"), F.col(size_col).alias("size"))
     v = v.where((F.col("w") >= 0) & (F.col("us") < F.element_at(ends, F.col("w") + 1)))
-    lo, hi = F.element_at(starts, F.col("w") + 1), F.element_at(ends, F.col("w") + 1)
-    nodes = [F.struct(F.lit(0).alias("d"), lo.alias("s"))]
+    v = v.select("w", "us", "size", F.element_at(starts, F.col("w") + 1).alias("lo0"),
+                 F.element_at(ends, F.col("w") + 1).alias("hi0"))
+    # One projection per level: each level reads the previous level's columns,
+    # so the expression stays linear in the depth.
     for d in range(1, max_depth + 1):
+        lo, hi = F.col(f"lo{d - 1}"), F.col(f"hi{d - 1}")
         mid = lo + F.floor((hi - lo) / 2).cast("bigint")
-        go_left = F.col("us") < mid
-        lo, hi = F.when(go_left, lo).otherwise(mid), F.when(go_left, mid).otherwise(hi)
-        nodes.append(F.struct(F.lit(d).alias("d"), lo.alias("s")))
+        v = v.withColumn(f"mid{d}", mid)
+        left = F.col("us") < F.col(f"mid{d}")
+        v = v.withColumns({f"lo{d}": F.when(left, lo).otherwise(F.col(f"mid{d}")),
+                           f"hi{d}": F.when(left, F.col(f"mid{d}")).otherwise(hi)})
+    nodes = [F.struct(F.lit(d).alias("d"), F.col(f"lo{d}").alias("s")) for d in range(max_depth + 1)]
     per_node = v.select("w", "size", F.explode(F.array(*nodes)).alias("node")).groupBy(
         "w", F.col("node.d").alias("d"), F.col("node.s").alias("s")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("size").alias("bytes"))
