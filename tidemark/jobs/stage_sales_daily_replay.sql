@@ -1,0 +1,15 @@
+-- Final staging table after replaying the feed day by day: first-day rows, replaced by the
+-- latest later-day row of the same id that was newer than the table's newest date at its day.
+WITH s AS (
+  SELECT *, (ingested_at AT TIME ZONE 'UTC')::DATE AS d FROM raw_sales WHERE order_date >= DATE '2018-01-01'),
+first_day AS (SELECT min(d) AS f FROM s),
+marks AS (SELECT DISTINCT d, (SELECT max(y.order_date) FROM s y WHERE y.d < s.d) AS mark FROM s),
+cand AS (
+  SELECT s.* FROM s JOIN marks USING (d), first_day WHERE s.d > first_day.f AND s.order_date > marks.mark),
+win AS (SELECT DISTINCT ON (transaction_id) * FROM cand ORDER BY transaction_id, ingested_at DESC),
+base AS (SELECT s.* FROM s, first_day WHERE s.d = first_day.f AND transaction_id NOT IN (SELECT transaction_id FROM win))
+SELECT transaction_id, order_date, channel, customer_segment, product_category, amount,
+  (d + 1)::TIMESTAMP AT TIME ZONE 'UTC' AS processed_at FROM base
+UNION ALL
+SELECT transaction_id, order_date, channel, customer_segment, product_category, amount,
+  (d + 1)::TIMESTAMP AT TIME ZONE 'UTC' FROM win

@@ -35,8 +35,8 @@ def abc_classify(revenue: DataFrame, item_col: str, revenue_col: str = "revenue"
     cls: Column = (F.when(before < a * t, "A").when(before < b * t, "B").otherwise("C"))
     return ranked.select(
         item_col, revenue_col, "rank",
-        (F.col(revenue_col) / t).cast("double").alias("share"),
-        (running / t).cast("double").alias("cumulative_share"),
+        (F.col(revenue_col).cast("double") / t.cast("double")).alias("share"),
+        (running.cast("double") / t.cast("double")).alias("cumulative_share"),
         cls.alias("abc_class"),
     )
 
