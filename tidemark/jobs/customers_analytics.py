@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import rfm
-from tidemark.session import use_utc
+from tidemark.session import use_utc, work_path
 from tidemark.sources.tables import source_scan
 
 AS_OF = dt.date(2026, 1, 1)
@@ -35,14 +35,23 @@ def rfm_quartiles_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm.rfm_quartiles_approx(rfm.rfm_base(_orders(spark, base_dir), AS_OF))
 
 
+def _written_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer-level RFM base written once to the work folder: the quartile
+    passes and the scoring pass then read it instead of re-aggregating orders."""
+    path = work_path(spark, "rfm_base")
+    rfm.rfm_base(_orders(spark, base_dir), AS_OF).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def rfm_customer_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM scores, code and segment per customer (exact quartiles)."""
-    return rfm.rfm_customer_segments(_orders(spark, base_dir), AS_OF, exact=True)
+    return rfm.rfm_customer_segments(None, AS_OF, exact=True, base=_written_base(spark, base_dir))
 
 
 def rfm_segment_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment sizes, shares, averages and recommended actions (exact quartiles)."""
-    return rfm.rfm_segment_summary(rfm.rfm_customer_segments(_orders(spark, base_dir), AS_OF, exact=True))
+    return rfm.rfm_segment_summary(rfm.rfm_customer_segments(None, AS_OF, exact=True,
+                                                             base=_written_base(spark, base_dir)))
 
 
 def rfm_segment_summary_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:

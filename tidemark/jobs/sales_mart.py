@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +164,8 @@ def quality_report_job(spark, base_dir):
 
 
 def build_sales_mart(spark: SparkSession, raw: DataFrame, raw_cust: DataFrame, root: str,
-                     run_ts: dt.datetime = RUN_TS, fail_on_error: bool = True) -> dict[str, str]:
+                     run_ts: dt.datetime = RUN_TS, fail_on_error: bool = True,
+                     parallel_writes: int = 4) -> dict[str, str]:
     """Write the staging table, every aggregate, the fact and the customer
     models under ``root``, then run the quality suite over what was written.
 
@@ -180,13 +182,18 @@ def build_sales_mart(spark: SparkSession, raw: DataFrame, raw_cust: DataFrame, r
         return read_table(spark, paths[name])
 
     stg = write("stage_sales", marts.stage_sales(raw, run_ts))
-    for name, fn in (("sales_by_year", marts.sales_by_year), ("sales_by_month", marts.sales_by_month),
-                     ("sales_by_week", marts.sales_by_week), ("sales_by_day", marts.sales_by_day),
-                     ("sales_by_channel", marts.sales_by_channel), ("sales_by_category", marts.sales_by_category),
-                     ("sales_by_segment", marts.sales_by_segment), ("sales_multi_grain", marts.sales_multi_grain)):
-        write(name, fn(stg))
     customers_df = write("customers_clean", cust.customers(raw_cust))
-    write("customer_summary", cust.customer_summary(customers_df))
+    # The aggregates only read the written staging and customer tables, so they
+    # are submitted as concurrent Spark jobs.
+    builds = [("sales_by_year", marts.sales_by_year), ("sales_by_month", marts.sales_by_month),
+              ("sales_by_week", marts.sales_by_week), ("sales_by_day", marts.sales_by_day),
+              ("sales_by_channel", marts.sales_by_channel), ("sales_by_category", marts.sales_by_category),
+              ("sales_by_segment", marts.sales_by_segment), ("sales_multi_grain", marts.sales_multi_grain)]
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = [pool.submit(write, name, fn(stg)) for name, fn in builds]
+        futures.append(pool.submit(write, "customer_summary", cust.customer_summary(customers_df)))
+        for f in futures:
+            f.result()
 
     models = {name: read_table(spark, paths[name]) for name in (
         "customers_clean", "customer_summary", "stage_sales", "sales_by_year", "sales_by_month",
@@ -223,7 +230,7 @@ def stage_sales_daily_replay_job(spark, base_dir):
     """Replay the feed day by day from an empty table; returns the final table."""
     from tidemark.plans.replay import replay_feed
     root = work_path(spark, "daily_replay")
-    return replay_feed(spark, raw_sales(spark, base_dir), root, days_per_run=366)
+    return replay_feed(spark, raw_sales(spark, base_dir), root, days_per_run=1100)
 
 
 def late_rows_skipped_job(spark, base_dir):

@@ -18,20 +18,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import work_path
 
 _SLICE = "_slice"
 
 
 def _pinned_slices(df: DataFrame, sort_cols: Sequence[Column], partitions: int) -> DataFrame:
-    """Range-partition and tag each row with its slice, then checkpoint.
+    """Range-partition and tag each row with its slice, then write the tagged rows.
 
-    Range bounds come from sampling; checkpointing fixes them so every later use
-    of the slices sees the same split.
+    Range bounds come from sampling; writing the slices to the shared work
+    folder fixes them (and cuts the lineage), so every later use sees the same
+    split without recomputing the input.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     ranged = df.repartitionByRange(partitions, *sort_cols).withColumn(_SLICE, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    path = work_path(spark, "slices")
+    ranged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ordered_positions(
@@ -135,30 +138,33 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[f
             jobs.append((c, j, k, lo, hi))
 
     def select(pending):
-        aggs, bands = [], []
+        # One pass: per target, the count below its bracket (kind 0) and the
+        # histogram of values inside it (kind 1).
+        tagged = []
         for t, (c, j, k, lo, hi) in enumerate(pending):
             v = vals[c]
-            below = (v < F.lit(lo)) if lo is not None else F.lit(False)
             inside = v.isNotNull()
             if lo is not None:
                 inside = inside & (v >= F.lit(lo))
             if hi is not None:
                 inside = inside & (v <= F.lit(hi))
-            aggs.append(F.count_if(below).alias(f"b_{t}"))
-            bands.append(F.when(inside, F.struct(F.lit(t).alias("t"), v.alias("v"))))
-        counts = df.agg(*aggs).first()
-        band = (df.select(F.explode(F.array(*bands)).alias("e")).where(F.col("e").isNotNull())
-                .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v")).count().collect())
+            if lo is not None:
+                tagged.append(F.when(v < F.lit(lo), F.struct(F.lit(t).alias("t"), F.lit(0).alias("kind"),
+                                                            F.lit(None).cast(value_type).alias("v"))))
+            tagged.append(F.when(inside, F.struct(F.lit(t).alias("t"), F.lit(1).alias("kind"), v.alias("v"))))
+        rows = (df.select(F.explode(F.array(*tagged)).alias("e")).where(F.col("e").isNotNull())
+                .groupBy(F.col("e.t").alias("t"), F.col("e.kind").alias("kind"), F.col("e.v").alias("v"))
+                .count().collect())
         missed = []
         for t, (c, j, k, lo, hi) in enumerate(pending):
-            seen = counts[f"b_{t}"]
-            hit = None
-            for row in sorted((r for r in band if r["t"] == t), key=lambda r: r["v"]):
+            below = sum(r["count"] for r in rows if r["t"] == t and r["kind"] == 0)
+            seen, hit = below, None
+            for row in sorted((r for r in rows if r["t"] == t and r["kind"] == 1), key=lambda r: r["v"]):
                 seen += row["count"]
                 if seen >= k:
                     hit = row["v"]
                     break
-            if hit is None or counts[f"b_{t}"] >= k:
+            if hit is None or below >= k:
                 missed.append((c, j, k, None, None))
             else:
                 result[c][j] = hit

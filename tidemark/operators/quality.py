@@ -123,16 +123,24 @@ def quality_report(spark: SparkSession, models: Mapping[str, DataFrame], checks:
     values occurring more than once. ``status`` is ``pass`` with no failures,
     else ``fail`` for error severity and ``warn`` for warn severity.
     """
-    counts: dict[Check, int] = {}
+    parts = []
     for model, df in models.items():
-        mine = [c for c in checks if c.model == model]
-        rows = [c for c in mine if c.kind != "unique"]
+        mine = [(i, c) for i, c in enumerate(checks) if c.model == model]
+        rows = [(i, c) for i, c in mine if c.kind != "unique"]
         if rows:
-            agg = df.agg(*[F.count_if(_violation(c)).alias(f"c{i}") for i, c in enumerate(rows)]).first()
-            for i, c in enumerate(rows):
-                counts[c] = agg[f"c{i}"]
-        for c in (c for c in mine if c.kind == "unique"):
-            counts[c] = check_unique(df, c.column).count()
+            agg = df.agg(*[F.count_if(_violation(c)).alias(f"c{i}") for i, c in rows])
+            parts.append(agg.select(F.explode(F.array(*[
+                F.struct(F.lit(i).alias("check"), F.col(f"c{i}").cast("bigint").alias("failures"))
+                for i, _ in rows])).alias("r")).select("r.*"))
+        for i, c in (x for x in mine if x[1].kind == "unique"):
+            parts.append(check_unique(df, c.column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+                         .select(F.lit(i).alias("check"), "failures"))
+    # All checks of all models in one action; the per-check results are one row each.
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    found = {r["check"]: r["failures"] for r in merged.collect()}
+    counts = {c: found[i] for i, c in enumerate(checks)}
     out = []
     for c in checks:
         n = counts[c]

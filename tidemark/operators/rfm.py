@@ -76,15 +76,26 @@ def _quartile_row(spark, values: Mapping[str, list], monetary_type: str):
     return spark.createDataFrame([tuple(data)], ", ".join(cols))
 
 
-def rfm_quartiles(base: DataFrame) -> DataFrame:
-    """Exact p25, p50, p75 of recency, frequency and monetary (one row).
+def exact_quartile_values(base: DataFrame) -> dict:
+    """Exact quartiles as nine scalars ``r_p25`` .. ``m_p75``.
 
     The q-quantile of n sorted values is the one at position ceil(q * n).
     """
     values = exact_quantiles(base, ["recency_days", "frequency", "monetary"], QUARTILES)
+    out = {}
+    for prefix, name in (("r", "recency_days"), ("f", "frequency"), ("m", "monetary")):
+        for q, v in zip(("p25", "p50", "p75"), values[name]):
+            out[f"{prefix}_{q}"] = None if v is None else (v if prefix == "m" else int(v))
+    return out
+
+
+def rfm_quartiles(base: DataFrame) -> DataFrame:
+    """Exact p25, p50, p75 of recency, frequency and monetary (one row)."""
+    values = exact_quartile_values(base)
     mtype = dict(base.dtypes)["monetary"]
-    values["monetary"] = [None if v is None else v for v in values["monetary"]]
-    return _quartile_row(base.sparkSession, values, mtype)
+    grouped = {name: [values[f"{p}_{q}"] for q in ("p25", "p50", "p75")]
+               for p, name in (("r", "recency_days"), ("f", "frequency"), ("m", "monetary"))}
+    return _quartile_row(base.sparkSession, grouped, mtype)
 
 
 def rfm_quartiles_approx(base: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -199,10 +210,12 @@ def quartile_values(quartiles: DataFrame) -> dict:
     return quartiles.first().asDict()
 
 
-def rfm_customer_segments(orders: DataFrame, as_of: dt.date, exact: bool = True, days: int = 365) -> DataFrame:
-    """Score and segment every customer of :func:`rfm_base`."""
-    base = rfm_base(orders, as_of, days)
-    quartiles = rfm_quartiles(base) if exact else rfm_quartiles_approx(base)
-    segs = rfm_segments(rfm_scores(base, quartile_values(quartiles)))
+def rfm_customer_segments(orders: DataFrame | None, as_of: dt.date, exact: bool = True, days: int = 365,
+                          base: DataFrame | None = None) -> DataFrame:
+    """Score and segment every customer of :func:`rfm_base` (or of a given,
+    already materialised ``base``)."""
+    base = rfm_base(orders, as_of, days) if base is None else base
+    values = exact_quartile_values(base) if exact else quartile_values(rfm_quartiles_approx(base))
+    segs = rfm_segments(rfm_scores(base, values))
     return segs.select("customer_id", "recency_days", "frequency", "monetary", "recency_score",
                        "frequency_score", "monetary_score", "rfm_score_combined", "customer_segment")
