@@ -9,7 +9,7 @@ cand AS (
 win AS (SELECT DISTINCT ON (transaction_id) * FROM cand ORDER BY transaction_id, ingested_at DESC),
 base AS (SELECT s.* FROM s, first_day WHERE s.d = first_day.f AND transaction_id NOT IN (SELECT transaction_id FROM win))
 SELECT transaction_id, order_date, channel, customer_segment, product_category, amount,
-  (d + 1)::TIMESTAMP AT TIME ZONE 'UTC' AS processed_at FROM base
+  (d + 1)::TIMESTAMP AS processed_at FROM base
 UNION ALL
 SELECT transaction_id, order_date, channel, customer_segment, product_category, amount,
-  (d + 1)::TIMESTAMP AT TIME ZONE 'UTC' FROM win
+  (d + 1)::TIMESTAMP FROM win
