@@ -279,3 +279,13 @@ def pii_protection_job(spark, base_dir):
     """Customer emails encrypted with AES-256-GCM."""
     from tidemark.operators.protection import protect_emails
     return protect_emails(raw_customers(spark, base_dir), DEMO_KEY)
+
+
+def stage_sales_deduplicated_job(spark, base_dir):
+    """Staged sales keeping only the latest delivery of each transaction id."""
+    return marts.latest_transactions(raw_sales(spark, base_dir))
+
+
+def sales_rollup_grains_job(spark, base_dir):
+    """Twelve-pattern mart: calendar grains by all dimensions, by channel, and in total."""
+    return marts.sales_rollup_grains(staged(spark, base_dir))

@@ -106,3 +106,32 @@ def calendar_parts(sales: DataFrame, as_of: dt.date) -> DataFrame:
         "transaction_id", "order_date", cal["year"].alias("year"), cal["month"].alias("month"),
         cal["week"].alias("week"), cal["day"].alias("day"), month_start(d).alias("month_start"),
         month_label(d).alias("label"), F.datediff(F.lit(as_of), d).cast("bigint").alias("days_to_as_of"))
+
+
+def latest_transactions(raw: DataFrame, floor: dt.date = STAGING_FLOOR) -> DataFrame:
+    """Staged feed rows deduplicated to the latest delivery of each transaction
+    id (by ``ingested_at``; exact repeats count once). A partial aggregate, so
+    an id delivered many times is combined map-side."""
+    from tidemark.operators.customers import latest_version
+    staged = raw.where(F.col("order_date") >= F.lit(floor)).select(*SALES_COLUMNS, "ingested_at")
+    return latest_version(staged, "transaction_id", "ingested_at").select(*SALES_COLUMNS, "ingested_at")
+
+
+DIMENSION_LEVELS = (DIMS, ["channel"], [])
+
+
+def sales_rollup_grains(stg: DataFrame) -> DataFrame:
+    """Twelve-pattern sales mart: the four calendar grains crossed with three
+    dimension levels (all dimensions, channel only, no dimension).
+
+    One ``GROUPING SETS`` aggregate (one scan, one shuffle). ``grain_id`` is
+    Spark's grouping id over (year, month, week, day, channel, segment,
+    category): a bit is set for each column rolled up, so rollup NULLs are never
+    confused with NULL values in the data.
+    """
+    cal = _with_calendar(stg)
+    grains = [["year"], ["year", "month"], ["year", "week"], ["year", "month", "day"]]
+    sets = [[F.col(c) for c in g + dims] for g in grains for dims in DIMENSION_LEVELS]
+    g = cal.groupingSets(sets, *GRAIN_COLUMNS, *DIMS).agg(
+        *_totals(), F.grouping_id(*GRAIN_COLUMNS, *DIMS).cast("bigint").alias("grain_id"))
+    return g.select("grain_id", *GRAIN_COLUMNS, *DIMS, "total_sales", "transaction_count")
