@@ -6,7 +6,7 @@ first_day AS (SELECT min(d) AS f FROM s),
 marks AS (SELECT DISTINCT d, (SELECT max(y.order_date) FROM s y WHERE y.d < s.d) AS mark FROM s),
 cand AS (
   SELECT s.* FROM s JOIN marks USING (d), first_day WHERE s.d > first_day.f AND s.order_date > marks.mark),
-win AS (SELECT DISTINCT ON (transaction_id) * FROM cand ORDER BY transaction_id, ingested_at DESC),
+win AS (SELECT DISTINCT ON (transaction_id) * FROM cand ORDER BY transaction_id, ingested_at DESC, order_date DESC NULLS LAST, channel DESC NULLS LAST, customer_segment DESC NULLS LAST, product_category DESC NULLS LAST, amount DESC NULLS LAST),
 base AS (SELECT s.* FROM s, first_day WHERE s.d = first_day.f AND transaction_id NOT IN (SELECT transaction_id FROM win))
 SELECT transaction_id, order_date, channel, customer_segment, product_category, amount,
   (d + 1)::TIMESTAMP AS processed_at FROM base

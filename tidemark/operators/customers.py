@@ -31,14 +31,16 @@ def customer_summary(customers_df: DataFrame) -> DataFrame:
 
 def latest_version(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``version_col`` (exact copies
-    count once; among different rows tied at the top, any one).
+    count once). Different rows tied at the top are told apart by their values
+    in column order (NULL lowest), so reruns pick the same row.
 
     ``max_by`` is a partial aggregate, so a key with many versions is combined
     map-side instead of being sorted in one task.
     """
     others = [c for c in df.columns if c != key]
+    payload = [F.col(c) for c in others]
     picked = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version_col)).alias("_row"))
+        F.max_by(F.struct(*payload), F.struct(F.col(version_col), *payload)).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 

@@ -142,5 +142,7 @@ def full_refresh(spark: SparkSession, pages: DataFrame, mapping: dict, target_pa
         kept = kept.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in kept.columns])
         fresh = fresh.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in fresh.columns])
     merged = kept.unionByName(fresh, allowMissingColumns=True)
+    order = list((types_from or fresh).columns)
+    merged = merged.select(*order, *[c for c in merged.columns if c not in order])
     merged.write.mode("errorifexists").parquet(new_path)
     return read_table(spark, new_path)

@@ -36,9 +36,10 @@ def _start(agg: DataFrame, mode: str, out_path: str, checkpoint: str, name: str)
 
 
 def latest_by_key(stream: DataFrame, key: str, version: F.Column, payload: list[str]) -> DataFrame:
-    """Streaming aggregate: per key, the payload of the greatest version."""
+    """Streaming aggregate: per key, the payload of the greatest version (ties
+    broken by the payload's values, NULL lowest, so the pick is repeatable)."""
     return stream.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload], version.alias("_version")), version).alias("_row"))
+        F.max(F.struct(version.alias("_version"), *[F.col(c) for c in payload])).alias("_row"))
 
 
 def start_sales_staging(raw_stream: DataFrame, out_path: str, checkpoint: str,
@@ -54,7 +55,7 @@ def read_sales_staging(spark: SparkSession, out_path: str) -> DataFrame:
     """The staging table as of the last completed micro-batch."""
     changes = spark.read.parquet(out_path)
     payload = [c for c in SALES_COLUMNS if c != "transaction_id"] + ["ingested_at"]
-    best = changes.groupBy("transaction_id").agg(F.max_by("_row", "_row._version").alias("_row"))
+    best = changes.groupBy("transaction_id").agg(F.max("_row").alias("_row"))
     return best.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
@@ -96,7 +97,7 @@ def start_api_latest(pages_stream: DataFrame, out_path: str, checkpoint: str,
 def read_api_latest(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest record per id as of the last completed micro-batch."""
     changes = spark.read.parquet(out_path)
-    best = changes.groupBy("id").agg(F.max_by("_row", "_row._version").alias("_row"))
+    best = changes.groupBy("id").agg(F.max("_row").alias("_row"))
     return best.select("id", F.col("_row.last_modified").alias("last_modified"), F.col("_row.record").alias("record"))
 
 
