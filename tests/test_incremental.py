@@ -67,7 +67,8 @@ def literal_replay(rows):
         mark = max(r[1] for r in table)
         cands = [r for r in batch if r[1] > mark]
         best = {}
-        for r in sorted(cands, key=lambda r: r[6]):
+        # Latest ingestion wins; ties go to the greater values, NULL lowest.
+        for r in sorted(cands, key=lambda r: (r[6], *[(v is not None, v) for v in r[1:6]])):
             best[r[0]] = r
         table = [r for r in table if r[0] not in best] + [r[:6] for r in best.values()]
     return sorted(table)
