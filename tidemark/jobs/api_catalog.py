@@ -32,7 +32,10 @@ def mapping(spark: SparkSession, base_dir: str) -> dict[str, str]:
 
 
 def product_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return unwrap_hits(pages(spark, base_dir).where(F.col("endpoint") == ENDPOINT))
+    """The product records of all landed pages, unwrapped once and written, so
+    the several passes of typing and cleansing read records, not page bodies."""
+    return ing.land_pages(spark, pages(spark, base_dir).where(F.col("endpoint") == ENDPOINT),
+                          work_path(spark, "records"))
 
 
 def typed_products(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,13 @@ class EmptyInput(ValueError):
     """Raised by the cleanser when there is no record to cleanse."""
 
 
+def land_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
+    """Unwrap the pages' records once and land them (page, position, endpoint,
+    record text); every later step of the run reads this copy."""
+    unwrap_hits(pages).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def pages_in_range(pages: DataFrame, endpoint: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Pages of ``endpoint`` whose window lies inside ``[start, end)``."""
     return pages.where((F.col("endpoint") == endpoint) & (F.col("window_start") >= F.lit(start))
@@ -110,11 +117,12 @@ def ingest(spark: SparkSession, pages: DataFrame, mapping: dict, target_path: st
     No record in the range is a success with 0 records.
     """
     t0 = time.time()
-    records = unwrap_hits(pages_in_range(pages, endpoint, start, end))
-    if records.isEmpty():
+    records = land_pages(spark, pages_in_range(pages, endpoint, start, end), f"{work_root}/records")
+    try:
+        clean, seen_in, seen_out = cleanse_records(spark, records, mapping, end, f"{work_root}/landing")
+    except EmptyInput:
         return IngestReport("success", 0, 0, 0, time.time() - t0, [])
     sample = [r.asDict() for r in sample_records(records).collect()]
-    clean, seen_in, seen_out = cleanse_records(spark, records, mapping, end, f"{work_root}/landing")
     written = append_new_columns(clean, target_path, batch_size)
     report = IngestReport("success", written["rows_written"], written["batches"],
                           removed_count(seen_in, seen_out), time.time() - t0, sample)
@@ -135,7 +143,7 @@ def full_refresh(spark: SparkSession, pages: DataFrame, mapping: dict, target_pa
     old = read_table(spark, target_path)
     ts = parse_utc_timestamp(F.col("last_modified"))
     kept = old.where(~(ts.isNotNull() & (ts >= F.lit(start)) & (ts < F.lit(end))))
-    records = unwrap_hits(pages_in_range(pages, endpoint, start, end))
+    records = land_pages(spark, pages_in_range(pages, endpoint, start, end), f"{work_root}/records")
     fresh, _, _ = cleanse_records(spark, records, mapping, end, f"{work_root}/landing")
     if types_from is not None:
         types = dict(types_from.dtypes)

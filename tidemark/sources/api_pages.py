@@ -38,8 +38,14 @@ def record_versions(records: DataFrame, id_key: str = "id", ts_key: str = "lastM
 
 def land_records(records: DataFrame, path: str) -> str:
     """Write record texts once as JSON lines, so typing reads them from storage
-    and never calls the source again. Returns ``path``."""
-    records.select("record").write.mode("errorifexists").text(path)
+    and never calls the source again. Returns ``path``.
+
+    A raw line break can only sit between JSON tokens (inside strings it is
+    escaped), so replacing it with a space keeps each record on one line
+    without changing its value.
+    """
+    records.select(F.regexp_replace("record", "[\r\n]", " ").alias("record")).write.mode(
+        "errorifexists").text(path)
     return path
 
 
