@@ -89,3 +89,56 @@ def test_email_encryption_round_trip(spark):
     assert back == {1: "a@x.example", 2: None}
     sizes = [len(r.email_enc) for r in enc.where("email_enc IS NOT NULL").collect()]
     assert sizes == [12 + len("a@x.example") + 16]
+
+
+def _sales_schema():
+    return ("transaction_id string, order_date date, channel string, customer_segment string, "
+            "product_category string, amount bigint, ingested_at timestamp")
+
+
+def test_streaming_daily_totals_survive_restart(spark, scratch):
+    import datetime as dt
+    land = f"{scratch}/land"
+    day = dt.date(2024, 1, 1)
+    first = [("T1", day, "online", "R", "B", 5, dt.datetime(2024, 1, 2)), ("T2", day, "store", "R", "B", None,
+                                                                          dt.datetime(2024, 1, 2))]
+    late = [("T3", day, "online", "R", "B", 7, dt.datetime(2024, 2, 1)),
+            ("T4", dt.date(2024, 1, 3), "online", "R", "B", 1, dt.datetime(2024, 2, 1))]
+    spark.createDataFrame(first, _sales_schema()).write.parquet(f"{land}/batch=1")
+
+    def run():
+        stream = spark.readStream.schema(_sales_schema()).parquet(f"{land}/*")
+        upserts.run_to_end(upserts.start_daily_revenue(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    run()
+    spark.createDataFrame(late, _sales_schema()).write.parquet(f"{land}/batch=2")
+    run()
+    run()
+    got = {r.order_date: (r.total_sales, r.transaction_count) for r in upserts.read_daily_revenue(spark, f"{scratch}/out").collect()}
+    assert got == {day: (12, 3), dt.date(2024, 1, 3): (1, 1)}
+
+
+def test_streaming_api_latest_ignores_refetches_and_failures(spark, scratch):
+    import datetime as dt
+    import json
+    schema = ("page_id bigint, run_id bigint, endpoint string, window_start timestamp, window_end timestamp, "
+              "page_offset int, fetched_at timestamp, http_status int, body string")
+    t = dt.datetime(2025, 1, 1)
+    # Made-up catalogue records for the test.
+    v1 = {"id": "P1", "lastModified": "2025-01-01T00:00:00Z"}
+    v2 = {"id": "P1", "lastModified": "2025-01-02T00:00:00Z"}
+    junk = {"id": "P1", "lastModified": "junk"}
+    pages1 = [(1, 1, "products", t, t, 0, t, 200, json.dumps({"hits": [v2, junk]})),
+              (2, 1, "products", t, t, 0, t, 503, "Service Unavailable")]
+    pages2 = [(3, 1, "products", t, t, 0, t, 200, json.dumps({"hits": [{"data": v1}]})),
+              (4, 1, "products", t, t, 0, t, 200, json.dumps({"hits": [v2]}))]
+    land = f"{scratch}/land"
+    spark.createDataFrame(pages1, schema).write.parquet(f"{land}/b=1")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{land}/*")
+        upserts.run_to_end(upserts.start_api_latest(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    run()
+    spark.createDataFrame(pages2, schema).write.parquet(f"{land}/b=2")
+    run()
+    rows = upserts.read_api_latest(spark, f"{scratch}/out").collect()
+    assert [(r.id, r.last_modified) for r in rows] == [("P1", "2025-01-02T00:00:00Z")]

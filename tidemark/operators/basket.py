@@ -32,10 +32,12 @@ def min_count(min_support: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * n))
 
 
-def frequent_itemsets(basket_df: DataFrame, min_support: float, max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(basket_df: DataFrame, min_support: float, max_size: int | None = None,
+                      n: int | None = None) -> DataFrame:
     """Sets of products in at least ``min_support`` of the baskets: ``items``
-    (sorted), ``size``, ``orders`` (baskets containing all) and ``support``."""
-    n = basket_df.count()
+    (sorted), ``size``, ``orders`` (baskets containing all) and ``support``.
+    ``n`` is the number of baskets when already known."""
+    n = basket_df.count() if n is None else n
     if n == 0:
         return basket_df.sparkSession.createDataFrame(
             [], "items array<string>, size int, orders bigint, support double")
@@ -55,7 +57,7 @@ def basket_pairs(basket_df: DataFrame, min_support: float) -> DataFrame:
     """Product pairs a < b bought together in at least ``min_support`` of the
     baskets, with support, confidence both ways and lift."""
     n = basket_df.count()
-    sets = frequent_itemsets(basket_df, min_support, max_size=2)
+    sets = frequent_itemsets(basket_df, min_support, max_size=2, n=n)
     singles = sets.where("size = 1").select(F.col("items")[0].alias("item"), F.col("orders").alias("n_item"))
     pairs = sets.where("size = 2").select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("orders").alias("orders_ab"))

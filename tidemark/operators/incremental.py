@@ -21,11 +21,12 @@ from tidemark.operators.marts import SALES_COLUMNS, STAGING_FLOOR
 def upsert_by_key(target: DataFrame, delta: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``delta``, plus all of ``delta``.
 
-    ``delta`` must hold one row per key (deduplicate it first). The anti join
-    keeps the target's distribution; AQE splits skewed key partitions.
+    ``delta`` must hold one row per key (deduplicate it first). An anti join
+    never repeats target rows, so the delta keys need no separate distinct;
+    AQE splits skewed key partitions.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(delta.select(*keys).distinct(), keys, "left_anti")
+    kept = target.join(delta.select(*keys), keys, "left_anti")
     return kept.unionByName(delta.select(*target.columns))
 
 

@@ -32,7 +32,7 @@ RECOMMENDED_ACTIONS = {
 }
 
 
-def completed_orders(orders: DataFrame, status: str = "completed") -> Column:
+def completed_orders(status: str = "completed") -> Column:
     """Predicate for orders whose status equals ``status`` exactly."""
     return F.col("order_status") == F.lit(status)
 
@@ -51,7 +51,7 @@ def rfm_base(orders: DataFrame, as_of: dt.date, days: int = 365, status: str = "
     The distinct count is planned as a two-level aggregate, so a customer with a
     large share of the orders is combined map-side and does not load one task.
     """
-    recent = lookback_filter(orders.where(completed_orders(orders, status)), as_of, days)
+    recent = lookback_filter(orders.where(completed_orders(status)), as_of, days)
     agg = recent.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("frequency"),

@@ -53,12 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared root for one run's table."""
     return f"{checkpoint_root(spark)}/tidemark-work/{label}-{uuid.uuid4().hex}"
