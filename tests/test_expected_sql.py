@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with expected-result SQL returns the same rows as DuckDB running that SQL over the same tables."""
 
 import os
 
@@ -11,13 +11,13 @@ JOBS = job_registry()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_expected_sql(spark, data_root, name):
     base = os.path.join(data_root, "sf0.01")
     assert compare(JOBS[name](spark, base), ORACLES[name], base) is None
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql_on_irregular_rows(spark, data_root, name):
+def test_matches_expected_sql_on_irregular_rows(spark, data_root, name):
     base = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.isdir(base):
         base = os.path.join(data_root, "odd")
