@@ -54,3 +54,44 @@ def test_bisection_tiles_and_fits(spark):
     assert all(a.window_end == b.window_start for a, b in zip(rows, rows[1:]))
     assert sum(r.records for r in rows) == 400
     assert all(not r.too_large or r.depth == 5 for r in rows)
+
+
+def brute_force_cut(times, start, end, cap):
+    """The greedy cut straight from its definition, counting raw timestamps."""
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+
+    def count(a, b):
+        return sum(1 for t in times if a <= t < min(b, end))
+
+    out, cur = [], start
+    while cur < end:
+        if count(cur, cur + day) <= cap:
+            k = 1
+            while cur + k * day < end and count(cur, cur + (k + 1) * day) <= cap:
+                k += 1
+            stop = min(cur + k * day, end)
+        else:
+            j = 1
+            while count(cur, cur + (j + 1) * hour) <= cap:
+                j += 1
+            stop = min(cur + j * hour, end)
+        out.append((cur, stop, count(cur, stop)))
+        cur = stop
+    return out
+
+
+def test_adaptive_windows_equal_brute_force(spark):
+    import random
+    rnd = random.Random(4)
+    end = T0 + dt.timedelta(days=9, hours=5)
+    times = []
+    for _ in range(1500):
+        burst = rnd.random() < 0.5
+        offset = rnd.uniform(0, 6 * 3600) + 3 * 86400 if burst else rnd.uniform(0, 9.3 * 86400)
+        times.append(T0 + dt.timedelta(seconds=offset))
+    times.append(end)
+    for cap in (40, 150, 900):
+        got = [(r.window_start, r.window_end, r.records) for r in
+               adaptive_windows(spark, versions(spark, times), T0, end, cap).orderBy("window_start").collect()]
+        want = [(a.replace(tzinfo=None), b.replace(tzinfo=None), c) for a, b, c in brute_force_cut(times, T0, end, cap)]
+        assert got == want

@@ -154,3 +154,30 @@ def full_refresh(spark: SparkSession, pages: DataFrame, mapping: dict, target_pa
     merged = merged.select(*order, *[c for c in merged.columns if c not in order])
     merged.write.mode("errorifexists").parquet(new_path)
     return read_table(spark, new_path)
+
+
+def ingest_from_api(spark: SparkSession, url: str, windows, mapping: dict, target_path: str, work_root: str,
+                    end: dt.datetime, batch_size: int = 100_000, **source_options) -> IngestReport:
+    """One run against the live API: read every planned window through the REST
+    data source (one task per window), land the raw records once, then type,
+    cleanse and append them as :func:`ingest` does; ``_loaded_at`` = ``end``.
+
+    The remote source is read exactly once, by the landing write; task retries
+    refetch only their own window.
+    """
+    from tidemark.sources.rest import rest_window_scan
+
+    t0 = time.time()
+    fetched = rest_window_scan(spark, url, windows, **source_options)
+    landed = f"{work_root}/records"
+    fetched.select(F.monotonically_increasing_id().alias("page_id"), "position", "record").write.mode(
+        "errorifexists").parquet(landed)
+    records = spark.read.parquet(landed)
+    try:
+        clean, seen_in, seen_out = cleanse_records(spark, records, mapping, end, f"{work_root}/landing")
+    except EmptyInput:
+        return IngestReport("success", 0, 0, 0, time.time() - t0, [])
+    sample = [r.asDict() for r in sample_records(records).collect()]
+    written = append_new_columns(clean, target_path, batch_size)
+    return IngestReport("success", written["rows_written"], written["batches"],
+                        removed_count(seen_in, seen_out), time.time() - t0, sample)
