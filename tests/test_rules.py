@@ -144,3 +144,25 @@ def test_quality_report_statuses(spark):
 def test_suite_has_27_checks_two_warnings():
     checks = quality.mart_checks()
     assert len(checks) == 27 and sum(c.severity == "warn" for c in checks) == 2
+
+
+def test_timestamp_shapes(spark):
+    from tidemark.functions.timeparse import parse_utc_timestamp
+    cases = {
+        "2025-01-02": dt.datetime(2025, 1, 2),
+        "2025/01/02": dt.datetime(2025, 1, 2),
+        "2025-01-02T03:04:05Z": dt.datetime(2025, 1, 2, 3, 4, 5),
+        "2025-01-02 03:04:05.25": dt.datetime(2025, 1, 2, 3, 4, 5, 250000),
+        "2025-01-02T03:04:05.123456Z": dt.datetime(2025, 1, 2, 3, 4, 5, 123456),
+        "2025-02-30": None, "2025-01-02T25:00:00Z": None, "02/01/2025": None, "junk": None, "": None,
+        " 2025-01-02": None, "2025-01-02T03:04": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.t for r in df.select("s", parse_utc_timestamp(F.col("s")).alias("t")).collect()}
+    assert got == cases
+
+
+def test_time_named_columns():
+    from tidemark.operators.cleanse import is_time_name
+    assert [is_time_name(n) for n in ("creation_date", "updated_by", "lifetime_value", "last_modified", "created_at")] \
+        == [True, True, True, False, False]
