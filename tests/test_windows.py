@@ -95,3 +95,11 @@ def test_adaptive_windows_equal_brute_force(spark):
                adaptive_windows(spark, versions(spark, times), T0, end, cap).orderBy("window_start").collect()]
         want = [(a.replace(tzinfo=None), b.replace(tzinfo=None), c) for a, b, c in brute_force_cut(times, T0, end, cap)]
         assert got == want
+
+
+def test_label_windows(spark):
+    from tidemark.operators.windows import label_windows
+    wins = [(T0, T0 + dt.timedelta(days=1)), (T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=3))]
+    v = versions(spark, [T0 + dt.timedelta(hours=5), T0 + dt.timedelta(days=1, hours=1), T0 + dt.timedelta(days=2)])
+    got = sorted((r.id, r.window_start) for r in label_windows(v, wins).collect())
+    assert got == [("P0", T0.replace(tzinfo=None)), ("P2", (T0 + dt.timedelta(days=2)).replace(tzinfo=None))]

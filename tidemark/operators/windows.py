@@ -37,22 +37,38 @@ def month_windows(year: int) -> list[tuple[dt.datetime, dt.datetime]]:
     return list(zip(starts[:-1], starts[1:]))
 
 
-def window_count(spark: SparkSession, versions: DataFrame, windows, ts_col: str = "ts") -> DataFrame:
-    """Versions per half-open window ``[start, end)``, empty windows as 0.
+def locate_windows(df: DataFrame, windows, ts_col: str = "ts") -> DataFrame:
+    """Add ``w``, the 0-based index of the half-open window holding ``ts_col``;
+    rows in no window are dropped.
 
     ``windows`` is a list of (start, end) pairs sorted by start and not
-    overlapping. Each row finds its window by binary search over the sorted
-    boundaries (an expression on a literal array), so no join and no shuffle of
-    the records is needed; the aggregate holds one row per window.
+    overlapping. MLlib's ``Bucketizer`` binary-searches the sorted start
+    points in the JVM (log of the window count per row), so no join and no
+    shuffle of the records is needed.
     """
+    from pyspark.ml.feature import Bucketizer
+
     if len(windows) > MAX_BUCKETS:
         raise ValueError("too many windows")
-    starts = F.array(*[F.lit(s).cast("timestamp") for s, _ in windows])
-    ends = F.array(*[F.lit(e).cast("timestamp") for _, e in windows])
-    ts = F.col(ts_col)
-    idx = F.size(F.filter(starts, lambda s: s <= ts)) - 1
-    located = versions.where(ts.isNotNull()).select(idx.alias("w"), ts.alias("ts"))
-    located = located.where((F.col("w") >= 0) & (F.col("ts") < F.element_at(ends, F.col("w") + 1)))
+    starts = [_micros(s) for s, _ in windows]
+    ends = F.array(*[F.lit(_micros(e)) for _, e in windows])
+    splits = [-float("inf"), *[float(x) for x in starts], float("inf")]
+    us = F.unix_micros(F.col(ts_col))
+    keyed = df.where(F.col(ts_col).isNotNull()).withColumn("_us", us).withColumn("_usd", F.col("_us").cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_usd", outputCol="_b").transform(keyed)
+    w = (F.col("_b") - 1).cast("int")
+    located = bucketed.withColumn("w", w).where(
+        (F.col("w") >= 0) & (F.col("_us") < F.element_at(ends, F.col("w") + 1)))
+    return located.drop("_usd", "_b")
+
+
+def window_count(spark: SparkSession, versions: DataFrame, windows, ts_col: str = "ts") -> DataFrame:
+    """Versions per half-open window ``[start, end)``, empty windows as 0.
+
+    Rows are placed with :func:`locate_windows`; the aggregate holds one row
+    per window, so only that bounded result reaches the driver.
+    """
+    located = locate_windows(versions, windows, ts_col)
     counts = {r["w"]: r["n"] for r in located.groupBy("w").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(s, e, int(counts.get(i, 0))) for i, (s, e) in enumerate(windows)]
     return spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, records bigint")
@@ -112,11 +128,21 @@ def adaptive_windows(spark: SparkSession, versions: DataFrame, start: dt.datetim
     return spark.createDataFrame(rows, WINDOW_SCHEMA)
 
 
-def label_windows(versions: DataFrame, windows: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Attach each version's window bounds (a broadcast range join: the window
-    table has one row per window, bounded by the range, not by the data)."""
-    w = F.broadcast(windows.select("window_start", "window_end"))
-    return versions.join(w, (F.col(ts_col) >= F.col("window_start")) & (F.col(ts_col) < F.col("window_end")))
+def label_windows(versions: DataFrame, windows, ts_col: str = "ts") -> DataFrame:
+    """Attach each version's window bounds ``window_start``, ``window_end``
+    (windows as a sorted list of bounds, for example from :func:`windows_of`).
+
+    A binary search per row (:func:`locate_windows`), with the bounds looked up
+    from literal arrays: no join, and the window list is bounded by the range,
+    not by the data.
+    """
+    starts = F.array(*[F.lit(s).cast("timestamp") for s, _ in windows])
+    ends = F.array(*[F.lit(e).cast("timestamp") for _, e in windows])
+    located = locate_windows(versions, windows, ts_col)
+    return located.withColumns({
+        "window_start": F.element_at(starts, F.col("w") + 1),
+        "window_end": F.element_at(ends, F.col("w") + 1),
+    }).drop("w", "_us")
 
 
 def bisect_oversize_windows(spark: SparkSession, sized: DataFrame, windows, max_bytes: int,
@@ -134,10 +160,7 @@ def bisect_oversize_windows(spark: SparkSession, sized: DataFrame, windows, max_
         raise ValueError("too many windows to bisect")
     starts = F.array(*[F.lit(_micros(s)) for s, _ in windows])
     ends = F.array(*[F.lit(_micros(e)) for _, e in windows])
-    us = F.unix_micros(F.col(ts_col))
-    idx = F.size(F.filter(starts, lambda x: x <= us)) - 1
-    v = sized.where(F.col(ts_col).isNotNull()).select(idx.alias("w"), us.alias("us"), F.col(size_col).alias("size"))
-    v = v.where((F.col("w") >= 0) & (F.col("us") < F.element_at(ends, F.col("w") + 1)))
+    v = locate_windows(sized, windows, ts_col).select("w", F.col("_us").alias("us"), F.col(size_col).alias("size"))
     v = v.select("w", "us", "size", F.element_at(starts, F.col("w") + 1).alias("lo0"),
                  F.element_at(ends, F.col("w") + 1).alias("hi0"))
     # One projection per level: each level reads the previous level's columns,
