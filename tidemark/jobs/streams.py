@@ -13,11 +13,15 @@ from tidemark.session import use_utc, work_path
 from tidemark.streaming import upserts
 
 
-def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+FILES_PER_TRIGGER = 64
+
+
+def _stream(spark: SparkSession, base_dir: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The table's files as a stream, oldest first, ``files_per_trigger`` per micro-batch."""
     use_utc(spark)
     folder = base_dir.rstrip("/")
     schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
 
 
