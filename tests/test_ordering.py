@@ -25,3 +25,11 @@ def test_global_descending_order(spark):
     got = ordered_positions(df, [F.col("v").desc(), F.col("c")], running="v", partitions=3)
     order = [r.c for r in got.orderBy("position").collect()]
     assert order == ["b", "c", "g", "e", "a", "f", "d", "h"]
+
+
+def test_null_keys_form_their_own_group(spark):
+    rows = [(None, 1, 5), (None, 2, 6), (1, 1, 7), (None, 3, 1)]
+    df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint")
+    got = ordered_positions(df, [F.col("o")], keys=["k"], running="v", partitions=2)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(None, 1, 5, 1, 5), (None, 2, 6, 2, 11), (None, 3, 1, 3, 12), (1, 1, 7, 1, 7)], key=str)

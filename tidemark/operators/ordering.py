@@ -75,13 +75,18 @@ def ordered_positions(
     seg = local.filter("_is_last").select(*seg_cols)
     seg_w = Window.partitionBy(*keys).orderBy(_SLICE)
     before = seg_w.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.col(_SLICE), *key_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off")]
+    offsets = [F.col(_SLICE).alias("_seg_slice"), *[F.col(k).alias(f"_seg_{k}") for k in keys],
+               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off")]
     if running:
         offsets.append(F.sum("_segsum").over(before).alias("_run_off"))
     offsets += [F.lag(f"_last_{name}").over(seg_w).alias(f"_carry_{name}") for name in previous]
     seg = seg.select(*offsets)
 
-    out = local.join(seg, [_SLICE, *keys])
+    # Null-safe on the keys: a NULL key is a group of its own, as in a window.
+    cond = F.col(_SLICE) == F.col("_seg_slice")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_seg_{k}"))
+    out = local.join(seg, cond)
     out = out.withColumn(position_col, (F.col("_lpos") + F.col("_pos_off")).cast("bigint"))
     if running:
         out = out.withColumn(
