@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import month_start
@@ -54,21 +54,23 @@ def year_over_year(sales: DataFrame, year: int, date_col: str = "order_date",
 def moving_average_revenue(orders: DataFrame, days: int = 7, status: str = "completed") -> DataFrame:
     """Daily revenue of completed orders with a trailing ``days``-day average.
 
-    Covers every day from the first to the last order date, empty days as 0. The
-    average is computed without a window over all days: each day's revenue is
-    fanned out to the ``days`` days whose average includes it and summed per day.
+    Covers every day from the first to the last order date, empty days as 0.
+    One scan and one aggregate give one row per order day; each day row then
+    fills the gap up to the next order day (``lead`` and ``sequence``), and the
+    trailing sum is a window over those rows. Both windows run over one row per
+    calendar day, a table bounded by the date range, not by the number of orders.
     """
     done = orders.where(F.col("order_status") == F.lit(status))
-    daily = done.groupBy(F.col("order_date").alias("day")).agg(F.sum("order_amount").alias("revenue"))
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    spread = daily.select("day", "revenue", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k")).select(
-        F.date_add("day", F.col("_k")).alias("day"), F.col("revenue").alias("contrib"))
-    window_sum = spread.groupBy("day").agg(F.sum("contrib").alias("_wsum"))
+    daily = done.groupBy(F.col("order_date").alias("_d")).agg(F.sum("order_amount").alias("_rev"))
+    by_day = Window.orderBy("_d")
+    ends = daily.withColumn("_gap_end", F.coalesce(F.date_sub(F.lead("_d").over(by_day), 1), F.col("_d")))
+    filled = ends.select("_d", "_rev", F.explode(F.sequence(F.col("_d"), F.col("_gap_end"))).alias("day"))
     zero = F.lit(0).cast("decimal(38,2)")
-    out = calendar.join(daily, "day", "left").join(window_sum, "day", "left")
-    return out.select(
+    revenue = F.when(F.col("day") == F.col("_d"), F.coalesce(F.col("_rev"), zero)).otherwise(zero)
+    cal = filled.select("day", revenue.alias("revenue"))
+    trailing = Window.orderBy("day").rowsBetween(-(days - 1), Window.currentRow)
+    return cal.select(
         "day",
-        F.coalesce(F.col("revenue"), zero).cast("double").alias("revenue"),
-        (F.coalesce(F.col("_wsum"), zero).cast("double") / days).alias("ma_7d"),
+        F.col("revenue").cast("double").alias("revenue"),
+        (F.sum("revenue").over(trailing).cast("double") / days).alias("ma_7d"),
     )
