@@ -166,3 +166,31 @@ def test_time_named_columns():
     from tidemark.operators.cleanse import is_time_name
     assert [is_time_name(n) for n in ("creation_date", "updated_by", "lifetime_value", "last_modified", "created_at")] \
         == [True, True, True, False, False]
+
+
+def test_segment_migration_agrees_with_direct_scoring(spark):
+    import random
+    rnd = random.Random(8)
+    rows = []
+    for i in range(1, 400):
+        cust = rnd.choice([None] + list(range(1, 60)))
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=rnd.randint(0, 800))
+        rows.append((i, cust, day, Decimal(f"{rnd.randint(1, 9999)}.{rnd.randint(0, 99):02d}"),
+                     rnd.choice(["completed", "completed", "cancelled"])))
+        if rnd.random() < 0.1:
+            rows.append(rows[-1])
+    df = orders(spark, rows)
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
+    snaps = rfm.rfm_snapshots(df, first, last)
+    moves = rfm.rfm_segment_migration(snaps).collect()
+    for s in (dt.date(2024, 3, 1), dt.date(2024, 6, 1)):
+        window = df.where((F.col("order_date") < F.lit(s)) & F.col("customer_id").isNotNull())
+        direct = rfm.rfm_customer_segments(window, s, exact=False).groupBy("customer_segment").count().collect()
+        want = {r.customer_segment: r["count"] for r in direct}
+        got = {}
+        for r in moves:
+            if r.snapshot == s and r.to_segment is not None:
+                got[r.to_segment] = got.get(r.to_segment, 0) + r.customers
+        assert got == want
+        prev_total = snaps.where(F.col("snapshot") == F.lit(s.replace(month=s.month - 1))).count()
+        assert sum(r.customers for r in moves if r.snapshot == s and r.from_segment is not None) == prev_total

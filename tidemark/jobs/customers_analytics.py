@@ -129,3 +129,13 @@ def churn_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers overdue by more than twice their usual purchase gap."""
     from tidemark.operators.customer_value import churn_risk
     return churn_risk(_orders(spark, base_dir), AS_OF, 2.0)
+
+
+MIGRATION_FIRST = dt.date(2024, 1, 1)
+MIGRATION_LAST = dt.date(2026, 1, 1)
+
+
+def rfm_segment_migration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly flows of customers between RFM segments, 2024-01 to 2026-01."""
+    snaps = rfm.rfm_snapshots(_orders(spark, base_dir), MIGRATION_FIRST, MIGRATION_LAST)
+    return rfm.rfm_segment_migration(snaps)

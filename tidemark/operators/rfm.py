@@ -219,3 +219,60 @@ def rfm_customer_segments(orders: DataFrame | None, as_of: dt.date, exact: bool
     segs = rfm_segments(rfm_scores(base, values))
     return segs.select("customer_id", "recency_days", "frequency", "monetary", "recency_score",
                        "frequency_score", "monetary_score", "rfm_score_combined", "customer_segment")
+
+
+def rfm_snapshots(orders: DataFrame, first: dt.date, last: dt.date, days: int = 365,
+                  status: str = "completed", accuracy: int = 10000) -> DataFrame:
+    """RFM segment of every customer at each month start from ``first`` to ``last``.
+
+    A snapshot at month start ``s`` scores completed orders dated in
+    ``[s - days, s)`` against that snapshot's approximate quartiles. Orders are
+    first combined per (customer, order, day); each such row is then copied to
+    the month starts whose lookback holds it (about ``days`` / 30 copies), and
+    one aggregate per (snapshot, customer) gives recency, frequency and spend.
+    Quartiles are one sketch aggregate per snapshot and are joined back as a
+    table with one row per snapshot (bounded by the number of months).
+    """
+    done = orders.where(completed_orders(status) & F.col("customer_id").isNotNull())
+    per_order = done.groupBy("customer_id", "order_id", "order_date").agg(F.sum("order_amount").alias("_amt"))
+    # Month starts s with order_date < s <= order_date + days, within [first, last].
+    lo = F.greatest(F.add_months(F.trunc(F.col("order_date"), "month"), 1), F.lit(first))
+    hi = F.least(F.trunc(F.date_add(F.col("order_date"), days), "month"), F.lit(last))
+    spread = per_order.where(lo <= hi).select(
+        "customer_id", "order_id", "order_date", "_amt",
+        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("snapshot"))
+    spread = spread.where(F.col("order_date") >= F.date_sub(F.col("snapshot"), days))
+    base = spread.groupBy("snapshot", "customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count_distinct("order_id").alias("frequency"),
+        F.sum("_amt").alias("monetary"),
+    ).withColumn("recency_days", F.datediff("snapshot", "last_order_date").cast("bigint"))
+    q = list(QUARTILES)
+    quart = base.groupBy("snapshot").agg(
+        F.percentile_approx("recency_days", q, accuracy).alias("_r"),
+        F.percentile_approx("frequency", q, accuracy).alias("_f"),
+        F.percentile_approx("monetary", q, accuracy).alias("_m"),
+    ).select("snapshot", *[F.get(f"_{p}", i).alias(f"{p}_{n}") for p in "rfm"
+                           for i, n in enumerate(("p25", "p50", "p75"))])
+    scored = rfm_scores(base.join(F.broadcast(quart), "snapshot"),
+                        {f"{p}_{n}": F.col(f"{p}_{n}") for p in "rfm" for n in ("p25", "p50", "p75")})
+    return rfm_segments(scored).select("snapshot", "customer_id", "customer_segment")
+
+
+def rfm_segment_migration(snapshots: DataFrame) -> DataFrame:
+    """Customers moving between segments from one monthly snapshot to the next.
+
+    One row per (snapshot, from_segment, to_segment) with the number of
+    customers; ``from_segment`` is NULL for customers not scored the month
+    before, ``to_segment`` NULL for customers who dropped out of scoring. The
+    first snapshot has no predecessor and gives no rows.
+    """
+    prev = snapshots.select(F.add_months("snapshot", 1).alias("snapshot"), "customer_id",
+                            F.col("customer_segment").alias("from_segment"))
+    cur = snapshots.select("snapshot", "customer_id", F.col("customer_segment").alias("to_segment"))
+    first_snapshot = snapshots.select(F.min("snapshot")).scalar()
+    last_snapshot = snapshots.select(F.max("snapshot")).scalar()
+    pairs = cur.join(prev, ["snapshot", "customer_id"], "full_outer").where(
+        (F.col("snapshot") > first_snapshot) & (F.col("snapshot") <= last_snapshot))
+    return pairs.groupBy("snapshot", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"))
