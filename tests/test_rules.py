@@ -182,7 +182,7 @@ def test_segment_migration_agrees_with_direct_scoring(spark):
     df = orders(spark, rows)
     first, last = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
     snaps = rfm.rfm_snapshots(df, first, last)
-    moves = rfm.rfm_segment_migration(snaps).collect()
+    moves = rfm.rfm_segment_migration(snaps, first, last).collect()
     for s in (dt.date(2024, 3, 1), dt.date(2024, 6, 1)):
         window = df.where((F.col("order_date") < F.lit(s)) & F.col("customer_id").isNotNull())
         direct = rfm.rfm_customer_segments(window, s, exact=False).groupBy("customer_segment").count().collect()

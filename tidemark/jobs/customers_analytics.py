@@ -138,4 +138,4 @@ MIGRATION_LAST = dt.date(2026, 1, 1)
 def rfm_segment_migration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly flows of customers between RFM segments, 2024-01 to 2026-01."""
     snaps = rfm.rfm_snapshots(_orders(spark, base_dir), MIGRATION_FIRST, MIGRATION_LAST)
-    return rfm.rfm_segment_migration(snaps)
+    return rfm.rfm_segment_migration(snaps, MIGRATION_FIRST, MIGRATION_LAST)

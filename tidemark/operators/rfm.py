@@ -259,20 +259,19 @@ def rfm_snapshots(orders: DataFrame, first: dt.date, last: dt.date, days: int =
     return rfm_segments(scored).select("snapshot", "customer_id", "customer_segment")
 
 
-def rfm_segment_migration(snapshots: DataFrame) -> DataFrame:
+def rfm_segment_migration(snapshots: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Customers moving between segments from one monthly snapshot to the next.
 
     One row per (snapshot, from_segment, to_segment) with the number of
     customers; ``from_segment`` is NULL for customers not scored the month
     before, ``to_segment`` NULL for customers who dropped out of scoring. The
-    first snapshot has no predecessor and gives no rows.
+    first snapshot (``first``) has no predecessor and gives no rows; ``last`` is
+    the final snapshot.
     """
     prev = snapshots.select(F.add_months("snapshot", 1).alias("snapshot"), "customer_id",
                             F.col("customer_segment").alias("from_segment"))
     cur = snapshots.select("snapshot", "customer_id", F.col("customer_segment").alias("to_segment"))
-    first_snapshot = snapshots.select(F.min("snapshot")).scalar()
-    last_snapshot = snapshots.select(F.max("snapshot")).scalar()
     pairs = cur.join(prev, ["snapshot", "customer_id"], "full_outer").where(
-        (F.col("snapshot") > first_snapshot) & (F.col("snapshot") <= last_snapshot))
+        (F.col("snapshot") > F.lit(first)) & (F.col("snapshot") <= F.lit(last)))
     return pairs.groupBy("snapshot", "from_segment", "to_segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"))
