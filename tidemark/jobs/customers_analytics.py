@@ -20,6 +20,14 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return source_scan(spark, base_dir, "shop_orders", ORDER_COLUMNS)
 
 
+def _written_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer-level RFM base written once to the work folder: the quartile
+    passes and the scoring pass then read it instead of re-aggregating orders."""
+    path = work_path(spark, "rfm_base")
+    rfm.rfm_base(_orders(spark, base_dir), AS_OF).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def rfm_base_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-customer recency, frequency and spend over the year before the analysis date."""
     return rfm.rfm_base(_orders(spark, base_dir), AS_OF)
@@ -27,7 +35,7 @@ def rfm_base_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rfm_quartiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact RFM quartiles across customers."""
-    return rfm.rfm_quartiles(rfm.rfm_base(_orders(spark, base_dir), AS_OF))
+    return rfm.rfm_quartiles(_written_base(spark, base_dir))
 
 
 def rfm_quartiles_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,14 +43,6 @@ def rfm_quartiles_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm.rfm_quartiles_approx(rfm.rfm_base(_orders(spark, base_dir), AS_OF))
 
 
-def _written_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The customer-level RFM base written once to the work folder: the quartile
-    passes and the scoring pass then read it instead of re-aggregating orders."""
-    path = work_path(spark, "rfm_base")
-    rfm.rfm_base(_orders(spark, base_dir), AS_OF).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def rfm_customer_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM scores, code and segment per customer (exact quartiles)."""
     return rfm.rfm_customer_segments(None, AS_OF, exact=True, base=_written_base(spark, base_dir))
