@@ -108,3 +108,12 @@ def test_dispositions_batches_and_schema_growth(spark, scratch):
     assert back.where("extra IS NULL").count() == 500 and dict(back.dtypes)["v"] == "bigint"
     for f in spark.read.parquet(path).inputFiles():
         assert spark.read.parquet(f).count() <= 100
+
+
+def test_non_object_entries_stay_valid_json(spark, scratch):
+    # Made-up entries of every JSON kind for the test.
+    body = json.dumps({"hits": [{"id": "P1"}, "junk", 5, None, [1, 2], {"data": None}, {"data": "s"}]})
+    got = unwrap_hits(pages(spark, [body])).orderBy("position").collect()
+    assert [json.loads(r.record) for r in got] == [{"id": "P1"}, "junk", 5, None, [1, 2], None, "s"]
+    typed = records_to_table(spark, unwrap_hits(pages(spark, [body])), f"{scratch}/landing")
+    assert typed.columns == ["id"] and typed.count() == 7

@@ -17,14 +17,29 @@ from tidemark.functions.timeparse import parse_utc_timestamp
 _BODY = "struct<hits:array<string>>"
 
 
+def _json_text(text: F.Column, is_object: F.Column) -> F.Column:
+    """JSON text of a value read as a string: objects and valid JSON pass
+    through, SQL NULL is JSON ``null``, and other text was a JSON string, so it
+    is quoted again. Only non-objects take the validity check."""
+    quoted = F.expr("substring(to_json(array(_v)), 2, length(to_json(array(_v))) - 2)")
+    return (F.when(is_object, text).when(text.isNull(), F.lit("null"))
+            .when(F.get_json_object(text, "$").isNotNull(), text).otherwise(quoted))
+
+
 def unwrap_hits(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per record entry: page_id, position (0-based in ``hits``),
-    endpoint and the record as JSON text."""
+    endpoint and the record as JSON text (as landed, byte for byte, for object
+    records)."""
     ok = pages.where(F.col("http_status") == 200)
     parsed = ok.select("page_id", "endpoint", F.from_json(body_col, _BODY).alias("_b"))
     entries = parsed.select("page_id", "endpoint", F.posexplode("_b.hits").alias("position", "_e"))
-    wrapped = F.array_contains(F.json_object_keys("_e"), "data")
-    record = F.when(F.coalesce(wrapped, F.lit(False)), F.get_json_object("_e", "$.data")).otherwise(F.col("_e"))
+    keys = F.json_object_keys("_e")
+    wrapped = F.coalesce(F.array_contains(keys, "data"), F.lit(False))
+    inner = F.get_json_object("_e", "$.data")
+    entries = entries.withColumn("_v", F.when(wrapped, inner).otherwise(F.col("_e")))
+    inner_is_object = F.coalesce(F.json_object_keys("_v").isNotNull(), F.lit(False))
+    record = F.when(wrapped, _json_text(F.col("_v"), inner_is_object)).otherwise(
+        _json_text(F.col("_v"), keys.isNotNull()))
     return entries.select("page_id", F.col("position").cast("int").alias("position"), "endpoint",
                           record.alias("record"))
 
@@ -87,6 +102,9 @@ def records_to_table(spark: SparkSession, records: DataFrame, landing_path: str)
     land_records(records, landing_path)
     typed = spark.read.json(landing_path)
     order = _first_seen_key_order(records)
+    if "_corrupt_record" in typed.columns and "_corrupt_record" not in order:
+        # Records that are not objects have no keys: their row is all NULL.
+        typed = typed.drop("_corrupt_record")
     schema = typed.schema
     cols = []
     for name in [n for n in order if n in schema.names] + [n for n in schema.names if n not in order]:
