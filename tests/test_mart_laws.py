@@ -68,3 +68,42 @@ def test_approximate_summary_within_bounds(spark, data_root):
     assert sum(approx.values()) == n
     for seg in set(exact) | set(approx):
         assert abs(exact.get(seg, 0) - approx.get(seg, 0)) <= 0.03 * n
+
+
+def _raw(spark, rows):
+    schema = ("transaction_id string, order_date date, channel string, customer_segment string, "
+              "product_category string, amount bigint, ingested_at timestamp")
+    return spark.createDataFrame(rows, schema)
+
+
+def _customers(spark):
+    import datetime as dt
+    # Made-up customer rows for the test.
+    return spark.createDataFrame([(1, "Ann", "Lee", "ann@example.test", dt.datetime(2024, 1, 1))],
+                                 "customer_id bigint, first_name string, last_name string, email string, "
+                                 "updated_at timestamp")
+
+
+def test_build_fails_on_error_after_writing_everything(spark, scratch):
+    import datetime as dt
+
+    import pytest
+
+    from tidemark.operators.quality import QualityCheckFailed
+    from tidemark.sinks.tables import read_table
+    day, ts = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    raw = _raw(spark, [("T1", day, "online", "Retail", "Books", 5, ts), ("T1", day, "online", "Retail", "Books", 5, ts)])
+    with pytest.raises(QualityCheckFailed) as err:
+        sm.build_sales_mart(spark, raw, _customers(spark), f"{scratch}/mart", fail_on_error=True)
+    failed = {(r["model"], r["column_name"], r["check_name"]) for r in err.value.report_rows if r["status"] == "fail"}
+    assert failed == {("stage_sales", "transaction_id", "unique")}
+    assert read_table(spark, f"{scratch}/mart/quality_report").count() == 27
+    assert read_table(spark, f"{scratch}/mart/sales_multi_grain").count() == 4
+
+
+def test_build_passes_on_clean_rows(spark, scratch):
+    import datetime as dt
+    day, ts = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    raw = _raw(spark, [("T1", day, "online", "Retail", "Books", 5, ts), ("T2", day, "store", "Retail", "Books", 7, ts)])
+    paths = sm.build_sales_mart(spark, raw, _customers(spark), f"{scratch}/mart", fail_on_error=True)
+    assert "sales_multi_grain" in paths
