@@ -1,7 +1,9 @@
-"""Calendar parts of dates."""
+"""Calendar parts of dates, and the run clock."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,13 @@ def calendar_columns(d: Column) -> dict[str, Column]:
         "week": sunday_week(d),
         "day": F.dayofmonth(d).cast("bigint"),
     }
+
+
+def today_utc() -> dt.date:
+    """Today's date in UTC: the default analysis date."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
+def now_utc() -> dt.datetime:
+    """The current UTC time: the default run time stamped on loads."""
+    return dt.datetime.now(dt.timezone.utc)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import month_start
+from tidemark.functions.calendar import month_start, today_utc
 from tidemark.operators.ordering import ordered_positions
 
 
@@ -74,10 +74,11 @@ def purchase_sequence(orders: DataFrame) -> DataFrame:
     )
 
 
-def churn_risk(orders: DataFrame, as_of: dt.date, factor: float = 2.0) -> DataFrame:
+def churn_risk(orders: DataFrame, as_of: dt.date | None = None, factor: float = 2.0) -> DataFrame:
     """Customers with at least two distinct order dates whose days since the
     last order exceed ``factor`` times their usual gap, where the usual gap is
-    (last - first) / (distinct dates - 1)."""
+    (last - first) / (distinct dates - 1). ``as_of`` defaults to today, UTC."""
+    as_of = as_of or today_utc()
     g = completed_customer_orders(orders).groupBy("customer_id").agg(
         F.min("order_date").alias("_first"),
         F.max("order_date").alias("last_order_date"),

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import calendar_columns, month_label, month_start
+from tidemark.functions.calendar import calendar_columns, month_label, month_start, now_utc
 
 DIMS = ["channel", "customer_segment", "product_category"]
 SALES_COLUMNS = ["transaction_id", "order_date", "channel", "customer_segment", "product_category", "amount"]
@@ -20,10 +20,11 @@ GRAIN_COLUMNS = ["year", "month", "week", "day"]
 STAGING_FLOOR = dt.date(2018, 1, 1)
 
 
-def stage_sales(raw: DataFrame, run_ts: dt.datetime, floor: dt.date = STAGING_FLOOR) -> DataFrame:
+def stage_sales(raw: DataFrame, run_ts: dt.datetime | None = None, floor: dt.date = STAGING_FLOOR) -> DataFrame:
     """First load of staged sales: raw rows dated on or after ``floor``, the six
     source columns unchanged (repeats kept for the uniqueness check), plus
-    ``processed_at``."""
+    ``processed_at`` (``run_ts``, default now, UTC)."""
+    run_ts = run_ts or now_utc()
     return raw.where(F.col("order_date") >= F.lit(floor)).select(
         *SALES_COLUMNS, F.lit(run_ts).cast("timestamp").alias("processed_at"))
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.calendar import today_utc
 from tidemark.functions.rounding import div_round, unscaled
 from tidemark.operators.ordering import exact_quantiles
 
@@ -42,8 +43,10 @@ def lookback_filter(orders: DataFrame, as_of: dt.date, days: int = 365) -> DataF
     return orders.where(F.col("order_date") >= F.date_sub(F.lit(as_of), days))
 
 
-def rfm_base(orders: DataFrame, as_of: dt.date, days: int = 365, status: str = "completed") -> DataFrame:
-    """Per customer over completed orders of the lookback window.
+def rfm_base(orders: DataFrame, as_of: dt.date | None = None, days: int = 365,
+             status: str = "completed") -> DataFrame:
+    """Per customer over completed orders of the lookback window (``as_of``
+    defaults to today, UTC).
 
     ``last_order_date``; ``recency_days`` from it to ``as_of``; ``frequency`` =
     distinct order ids; ``monetary`` = sum of amounts over all rows (split
@@ -51,6 +54,7 @@ def rfm_base(orders: DataFrame, as_of: dt.date, days: int = 365, status: str = "
     The distinct count is planned as a two-level aggregate, so a customer with a
     large share of the orders is combined map-side and does not load one task.
     """
+    as_of = as_of or today_utc()
     recent = lookback_filter(orders.where(completed_orders(status)), as_of, days)
     agg = recent.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
@@ -210,7 +214,8 @@ def quartile_values(quartiles: DataFrame) -> dict:
     return quartiles.first().asDict()
 
 
-def rfm_customer_segments(orders: DataFrame | None, as_of: dt.date, exact: bool = True, days: int = 365,
+def rfm_customer_segments(orders: DataFrame | None, as_of: dt.date | None = None, exact: bool = True,
+                          days: int = 365,
                           base: DataFrame | None = None) -> DataFrame:
     """Score and segment every customer of :func:`rfm_base` (or of a given,
     already materialised ``base``)."""
