@@ -96,11 +96,11 @@ def test_replay_stop_and_resume(spark, scratch):
     rows = random_feed(5)
     raw = raw_rows(spark, rows)
     root = f"{scratch}/replay"
-    replay_feed(spark, raw, root, days_per_run=3, max_runs=4)
+    replay_feed(spark, raw, root, max_runs=4)
     assert read_progress(spark, root)["run"] == 4
-    final = replay_feed(spark, raw, root, days_per_run=7)
+    final = replay_feed(spark, raw, root)
     assert rows_of(final) == literal_replay(rows)
-    again = replay_feed(spark, raw, root, days_per_run=7)
+    again = replay_feed(spark, raw, root)
     assert rows_of(again) == rows_of(final)
 
 

@@ -103,7 +103,7 @@ def api_ingest_job(spark, base_dir):
     report = ing.ingest(spark, pages(spark, base_dir), mapping(spark, base_dir), target, root, ENDPOINT,
                         RANGE_START, RANGE_END)
     if report.records == 0:
-        return cleanse_records_job(spark, base_dir).limit(0)
+        return spark.createDataFrame([], "_loaded_at timestamp, _pipeline_version string")
     return read_table(spark, target)
 
 

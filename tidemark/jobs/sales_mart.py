@@ -230,7 +230,7 @@ def stage_sales_daily_replay_job(spark, base_dir):
     """Replay the feed day by day from an empty table; returns the final table."""
     from tidemark.plans.replay import replay_feed
     root = work_path(spark, "daily_replay")
-    return replay_feed(spark, raw_sales(spark, base_dir), root, days_per_run=1100)
+    return replay_feed(spark, raw_sales(spark, base_dir), root)
 
 
 def late_rows_skipped_job(spark, base_dir):

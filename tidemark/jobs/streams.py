@@ -19,10 +19,10 @@ FILES_PER_TRIGGER = 64
 def _stream(spark: SparkSession, base_dir: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The table's files as a stream, oldest first, ``files_per_trigger`` per micro-batch."""
     use_utc(spark)
-    folder = base_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    # Only as a pattern may a stream's path be a single file as well as a folder.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def streaming_sales_staging_job(spark, base_dir):

@@ -21,6 +21,8 @@ def abc_classify(revenue: DataFrame, item_col: str, revenue_col: str = "revenue"
                  limits=CLASS_LIMITS, nulls_last: bool = True) -> DataFrame:
     """Rank items by revenue and add share, cumulative share and class.
 
+    Shares of a total of zero are NULL.
+
     Comparisons with the class limits are exact: (running - revenue) * 100 is
     compared with limit * 100 * total on integers or decimals.
     """
@@ -35,8 +37,8 @@ def abc_classify(revenue: DataFrame, item_col: str, revenue_col: str = "revenue"
     cls: Column = (F.when(before < a * t, "A").when(before < b * t, "B").otherwise("C"))
     return ranked.select(
         item_col, revenue_col, "rank",
-        (F.col(revenue_col).cast("double") / t.cast("double")).alias("share"),
-        (running.cast("double") / t.cast("double")).alias("cumulative_share"),
+        F.try_divide(F.col(revenue_col).cast("double"), t.cast("double")).alias("share"),
+        F.try_divide(running.cast("double"), t.cast("double")).alias("cumulative_share"),
         cls.alias("abc_class"),
     )
 

@@ -80,7 +80,7 @@ def coerce_timestamps(df: DataFrame) -> DataFrame:
 def numeric_types(df: DataFrame) -> dict[str, str]:
     """For each text column, ``bigint`` if every non-empty value is an integer,
     else ``double`` if every one is a decimal number; columns staying text are
-    left out. One aggregate over all columns."""
+    left out, as are those with an integer that no bigint holds. One aggregate over all columns."""
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not text:
         return {}
@@ -90,11 +90,12 @@ def numeric_types(df: DataFrame) -> dict[str, str]:
         filled = v.isNotNull() & (v != "")
         aggs += [F.count_if(filled).alias(f"n{i}"),
                  F.count_if(filled & ~v.rlike(INTEGER_TEXT)).alias(f"i{i}"),
+                 F.count_if(filled & v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNull()).alias(f"l{i}"),
                  F.count_if(filled & ~v.rlike(DECIMAL_TEXT)).alias(f"d{i}")]
     row = df.agg(*aggs).first()
     out = {}
     for i, c in enumerate(text):
-        if row[f"n{i}"] == 0:
+        if row[f"n{i}"] == 0 or row[f"l{i}"]:
             continue
         if row[f"i{i}"] == 0:
             out[c] = "bigint"

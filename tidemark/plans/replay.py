@@ -1,9 +1,7 @@
 """Replay of the daily sales feed through the incremental staging load.
 
 A scheduled job loads one feed day (one UTC day of ``ingested_at``) per run. To
-catch up, :func:`replay_feed` applies the pending days in runs of
-``days_per_run`` consecutive days; each run gives exactly the table that
-one-day runs would (see :func:`tidemark.operators.incremental.replay_batches`).
+catch up, :func:`replay_feed` applies the pending days one after the other.
 
 After every run the new table version is written, then a progress record naming
 the last completed day, the table version and its high-water mark. A restarted
@@ -38,7 +36,7 @@ def read_progress(spark: SparkSession, root: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def replay_feed(spark: SparkSession, raw: DataFrame, root: str, days_per_run: int = 1,
+def replay_feed(spark: SparkSession, raw: DataFrame, root: str,
                 floor: dt.date = STAGING_FLOOR, max_runs: int | None = None) -> DataFrame | None:
     """Apply all pending feed days to the staging table kept under ``root``.
 
@@ -51,12 +49,8 @@ def replay_feed(spark: SparkSession, raw: DataFrame, root: str, days_per_run: in
         feed = feed.where(F.col("_day") > F.lit(state["last_day"]))
     # One row per feed day: bounded by the calendar.
     days = [r["_day"] for r in feed.select("_day").distinct().orderBy("_day").collect()]
-    runs = 0
-    for i in range(0, len(days), days_per_run):
-        if max_runs is not None and runs >= max_runs:
-            break
-        chunk = days[i:i + days_per_run]
-        batch = feed.where(F.col("_day").between(chunk[0], chunk[-1])).drop("_day")
+    for day in days[:max_runs]:
+        batch = feed.where(F.col("_day") == F.lit(day)).drop("_day")
         table = read_table(spark, state["table_path"]) if state["table_path"] else None
         new_table, _ = replay_batches(batch, table, state["mark"], floor)
         run = state["run"] + 1
@@ -67,9 +61,8 @@ def replay_feed(spark: SparkSession, raw: DataFrame, root: str, days_per_run: in
             table_path = f"{root}/table/v{run:06d}"
             new_table.write.mode("errorifexists").parquet(table_path)
             mark = max(d for d in (mark, staged_rows) if d is not None)
-        spark.createDataFrame([(run, chunk[-1], table_path, mark)], PROGRESS_SCHEMA).write.mode(
+        spark.createDataFrame([(run, day, table_path, mark)], PROGRESS_SCHEMA).write.mode(
             "errorifexists").parquet(f"{root}/progress/run={run:06d}")
-        state = {"run": run, "last_day": chunk[-1], "table_path": table_path, "mark": mark}
-        runs += 1
-        log.info("replayed feed days %s..%s into %s", chunk[0], chunk[-1], table_path)
+        state = {"run": run, "last_day": day, "table_path": table_path, "mark": mark}
+        log.info("replayed feed day %s into %s", day, table_path)
     return read_table(spark, state["table_path"]) if state["table_path"] else None

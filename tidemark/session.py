@@ -7,17 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "tidemark", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "tidemark", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time and splits skewed join partitions; the session time zone is UTC
-    because every timestamp in the sales and API data is UTC.
+    because every timestamp in the sales and API data is UTC. The master and the
+    number of shuffle partitions stay as submitted unless they are given.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,6 +26,10 @@ def build_session(master: str = "local[*]", app: str = "tidemark", shuffle_parti
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -78,7 +78,7 @@ def append_new_columns(df: DataFrame, path: str, batch_size: int = 100_000) -> d
     """Append rows whose schema may have gained columns.
 
     Columns the table already has keep the table's type when the new type is a
-    narrower number (the new rows are cast up). A column whose new type is
+    narrower number (the new rows are cast up), and text stays text. A column whose new type is
     wider or different cannot be merged with earlier files without rewriting
     them, so it is an error: the earlier files stay as written.
     """
@@ -90,7 +90,7 @@ def append_new_columns(df: DataFrame, path: str, batch_size: int = 100_000) -> d
             old = existing.get(f.name)
             if old is None or old == f.dataType:
                 cols.append(F.col(f"`{f.name}`"))
-            elif _wider(old, f.dataType) == old:
+            elif _wider(old, f.dataType) == old or isinstance(old, T.StringType) and isinstance(f.dataType, T.AtomicType):
                 cols.append(F.col(f"`{f.name}`").cast(old).alias(f.name))
             else:
                 raise TypeError(f"column {f.name}: table has {old.simpleString()}, "
