@@ -38,15 +38,16 @@ def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
 
     Sizes fall in bands that grow by 1 / threshold, so similar sets lie in one band or
     neighbouring ones, and a set is cut for its own band and the next. Sets of a band up to
-    ``top`` differ in at most ``most`` elements, and each can spoil one part; with a few parts to spare, empty
-    ones only count for sets that have more of them than parts to spare.
+    ``top`` differ in at most ``most`` elements, and each can spoil one part. There are more parts
+    to spare than a set usually has empty ones, so empty parts, which say little, only
+    count for the few sets that have more.
     """
     band = math.ceil(math.log(len(own)) / -math.log(threshold) - 1e-9)
     out = []
     for b in (band, band + 1):
         top = math.floor(float(1 / threshold) ** b + 1e-6)
         most = math.floor((1 - threshold) / (1 + threshold) * 2 * top)
-        spare = min(3, most)
+        spare = min(3 + most // 25, most)
         parts = most + 1 + spare
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // max(parts, 2))
         cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
