@@ -103,8 +103,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def page_records(records: DataFrame) -> DataFrame:
     """What archives written by ``write_warc`` say of each page: its payload's size and digest, and the page it repeats."""
-    def field(name: str, value: str = ".*?"):
-        return F.regexp_extract("header", rf"\n{name}: {value}\r", 1)
+    def field(name: str, value: str) -> Column:
+        return F.regexp_extract("header", rf"(?:^|\n){name}: {value}\r", 1)
 
     again = field("WARC-Type", "(.*?)") == "revisit"
     return records.select(
