@@ -15,6 +15,8 @@ from tidemark.llm.components import stored
 _VERSION = "WARC/1.0\r\n"
 #: Payloads from so many bytes are stored once.
 LEAST_BYTES = 100
+#: Repeated payloads (about 100 bytes each in memory) that are broadcast rather than joined by a shuffle.
+BROADCAST_ROWS = 200_000
 
 
 def write_warc(pages: DataFrame, path: str) -> None:
@@ -29,6 +31,9 @@ def write_warc(pages: DataFrame, path: str) -> None:
                         body.alias("body"), F.octet_length(body).alias("bytes"), F.sha2(body, 256).alias("digest"))
     first = (rows.where(F.col("bytes") >= LEAST_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "first"))
+    # Few pages repeat as a rule; then a broadcast spares a shuffle of all payloads.
+    first = stored(first, "repeated")
+    first = F.broadcast(first) if first.count() <= BROADCAST_ROWS else first
     rows = rows.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") > F.col("first"), F.lit(False)))
 
     def named(name: str, value: Column) -> Column:
@@ -67,7 +72,7 @@ def _reachable(found: DataFrame) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all uncompressed archives under ``path``: ``file``, ``at``, ``header`` and ``payload`` (binary).
+    """Records of all uncompressed archives under ``path``: ``file``, ``header`` and ``payload`` (binary).
 
     Files may be of any size and are read in splits. Bytes that no record chain reaches are left out.
     """
@@ -86,19 +91,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     found = (found.withColumn("at", F.sum(F.col("bytes") + size).over(order) - F.col("bytes") - 2 * size)
              .withColumn("next", F.col("at") + size + F.col("head") + F.col("length") + 4))
     found = stored(found.withColumn("following", F.lead("at").over(order)), "candidates")
-    odd = found.where("at >= 0 and following is not null and not (next <=> following)").select("file").distinct()
-    chained = found.where("at >= 0")
-    starts = chained.join(odd, "file", "left_anti").select("file", "at")
+    # Where each record ends at the next candidate and the first starts the file, all candidates are records.
+    odd = stored(found.where("(at < 0 and bytes > 0) or (at >= 0 and following is not null and not (next <=> following))")
+                 .select("file").distinct(), "odd")
+    records = lines.join(odd, "file", "left_anti").select("file", "value")
     if not odd.isEmpty():
-        starts = starts.union(_reachable(chained.where("next is not null").join(odd, "file", "left_semi")))
-    marked = found.where("at >= 0").join(starts.withColumn("start", F.col("at")), ["file", "at"], "left")
-    marked = marked.withColumn("start", F.last("start", ignorenulls=True).over(Window.partitionBy("file").orderBy("at")))
-    parts = (lines.join(marked.select("file", "split", "row", "at", "start"), ["file", "split", "row"])
-             .groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
-             .select("file", F.col("start").alias("at"), F.array_join("parts.value", _VERSION).alias("value")))
-    return (parts.withColumn("header", header).where("header is not null")
-            .select("file", "at", "header", F.substring(F.col("value").cast("binary"), F.octet_length("header") + 1,
-                                                        F.coalesce(length, F.lit(0))).alias("payload")))
+        marked = found.where("at >= 0").join(odd, "file", "left_semi")
+        starts = _reachable(marked).withColumn("start", F.col("at"))
+        marked = (marked.join(starts, ["file", "at"], "left")
+                  .withColumn("start", F.last("start", ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))))
+        records = records.union(
+            lines.join(marked.where("start is not null").select("file", "split", "row", "at", "start"), ["file", "split", "row"])
+            .groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
+            .select("file", F.array_join("parts.value", _VERSION).alias("value")))
+    return (records.withColumn("header", header).where("header is not null")
+            .select("file", "header", F.substring(F.col("value").cast("binary"), F.octet_length("header") + 1,
+                                                  F.coalesce(length, F.lit(0))).alias("payload")))
 
 
 def page_records(records: DataFrame) -> DataFrame:
