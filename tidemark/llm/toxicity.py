@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import stored
 from tidemark.llm.texts import words
 
 _WORD = re.compile("[0-9a-z\x80-\U0010ffff]+")
@@ -40,7 +41,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> t
              .select("toxic", "w.word", "w.before")
              .where("word is not null").groupBy("word", "before").agg(F.max("toxic").alias("toxic")))
     counts = pairs.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    counts = counts.where("bad + good > 1")
+    counts = stored(counts.where("bad + good > 1"), "words")
     bad, good, size = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     if not bad or not good:
         return {}, 0.0
