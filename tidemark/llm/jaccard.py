@@ -4,7 +4,9 @@
 2. The hash range is cut into more parts than two similar sets can differ in, so similar
    sets agree on a whole part. Nodes that agree on one are connected to the first of them;
    the connected groups hold every similar pair.
-3. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
+3. Passages that many texts share can join thousands of unlike ones. Such a group is split
+   by the rarest shingles of its sets, of which similar sets share at least one.
+4. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
    short ones are merged to count occurrences, and the long ones are probed only for
    documents that can still reach the required overlap.
 """
@@ -24,8 +26,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components, stored
 from tidemark.llm.hashing import mix, shingles
 
-#: Documents of a group that one task compares with as many others; larger groups are dealt out in pairs of chunks.
+#: Documents of a group that one task compares with as many others; larger groups are split by rare shingles, and
+#: what is larger still is dealt out in pairs of chunks.
 CHUNK = 3000
+#: One in so many of the lists that an overlap needs, the longest, are probed instead of merged.
+LONG_SHARE = 4
 
 
 def set_id(own: np.ndarray) -> int:
@@ -58,66 +63,45 @@ def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(out)
 
 
-class _Forest:
-    """Disjoint sets of 0 to n - 1."""
-
-    def __init__(self, n: int):
-        self.up = np.arange(n)
-
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = i = self.up[self.up[i]]
-        return i
-
-    def roots(self) -> np.ndarray:
-        while (self.up != self.up[self.up]).any():
-            self.up = self.up[self.up]
-        return self.up
-
-
 def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
     """Links that connect every two of the distinct sets with a Jaccard similarity of ``threshold``.
 
     Sets that are already connected are not compared again, so there are fewer links than sets.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = np.array([len(sets[i]) for i in order])
-    flat = np.concatenate([sets[i] for i in order])
-    tokens, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(order)), sizes)
-    posting = owner[np.argsort(inverse, kind="stable")]
-    begin = np.concatenate([[0], np.cumsum(counts)])
+    n, sizes = len(order), np.array([len(sets[i]) for i in order])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    forest, links = _Forest(len(order)), []
-    for q in range(1, len(order)):
-        own = inverse[bounds[q]:bounds[q + 1]]
-        need = math.ceil(threshold * len(own))  # the least overlap with any smaller set
-        low = int(np.searchsorted(sizes, need))
+    _, inverse, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    # Inverted lists one after another, each sorted: an entry is token * n + set.
+    entries = np.sort(inverse * n + np.repeat(np.arange(n), sizes))
+    posting, begin = entries % n, np.concatenate([[0], np.cumsum(counts)])
+    group, links = np.arange(n), []
+    over, under = threshold.numerator, threshold.numerator + threshold.denominator
+    for q in range(1, n):
+        size = int(sizes[q])
+        low = int(np.searchsorted(sizes, math.ceil(threshold * size)))
         if low >= q:
             continue
+        own = inverse[bounds[q]:bounds[q + 1]]
+        own = own[counts[own] > 1]
         own = own[np.argsort(counts[own], kind="stable")]
-        short, long = own[:len(own) - need + 1], own[len(own) - need + 1:]
-        merged = np.concatenate([posting[begin[t]:begin[t + 1]] for t in short])
-        found, seen = np.unique(merged[(merged >= low) & (merged < q)], return_counts=True)
+        want = -(-over * (size + sizes[low:q]) // under)  # the least overlap with each smaller set
+        # Lists to probe: fewer than any overlap wanted, so a partner occurs in the others.
+        aside = int((int(want[0]) - 1) / LONG_SHARE)
+        short, long = own[:max(0, len(own) - aside)], own[max(0, len(own) - aside):]
+        lengths = counts[short]
+        at = np.arange(lengths.sum()) + np.repeat(begin[short] - np.cumsum(lengths) + lengths, lengths)
+        seen = np.bincount(posting[at], minlength=n)[low:q]
+        found = np.flatnonzero((seen + len(long) >= want) & (group[low:q] != group[q]))
+        found = found[np.argsort(want[found] - seen[found], kind="stable")]
         while len(found):
-            roots = forest.roots()
-            fresh = roots[found] != roots[q]
-            # One document of each group not yet connected, those with most occurrences first.
-            found, seen = found[fresh], seen[fresh]
-            by_count = np.argsort(-seen, kind="stable")
-            first = by_count[np.unique(roots[found][by_count], return_index=True)[1]]
-            for i in first:
-                d, total = found[i], int(seen[i])
-                want = math.ceil(threshold * (len(own) + int(sizes[d])) / (1 + threshold))
-                for k, t in enumerate(long):
-                    if total + len(long) - k < want or total >= want:
-                        break
-                    at = begin[t] + np.searchsorted(posting[begin[t]:begin[t + 1]], d)
-                    total += bool(at < begin[t + 1] and posting[at] == d)
-                if total >= want:
-                    links.append((order[q], order[d]))
-                    forest.up[forest.root(d)] = forest.root(q)
-            found, seen = np.delete(found, first), np.delete(seen, first)
+            d, found = int(found[0]), found[1:]
+            probes = long * n + low + d
+            places = np.minimum(np.searchsorted(entries, probes), len(entries) - 1)
+            if seen[d] + np.count_nonzero(entries[places] == probes) >= want[d]:
+                links.append((order[q], order[low + d]))
+                group[group == group[low + d]] = group[q]
+                found = found[group[low + found] != group[q]]
     return links
 
 
@@ -134,10 +118,11 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, size) for t in batch.column("text").to_pylist()]
+            # Only the name and size of a set are kept, not the sets of a whole batch.
+            named = [(len(s), set_id(s) if len(s) else None) for t in batch.column("text").to_pylist() for s in [shingles(t, size)]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
+                [batch.column("doc_id"), pa.array([n for n, _ in named], pa.int64()),
+                 pa.array([name for _, name in named], pa.int64())], ["doc_id", "n_shingles", "node"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,6 +148,28 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
             edges = np.unique(np.stack([head[head != n], n[head != n]], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
 
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for at in range(0, len(texts), 500):
+                if sets := [s for t in texts[at:at + 500] if len(s := shingles(t, size))]:
+                    lengths = [len(s) for s in sets]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat([set_id(s) for s in sets], lengths)),
+                         pa.array(np.repeat(lengths, lengths).astype(np.int32))], ["part", "node", "size"])
+
+    def connected(parts: DataFrame) -> DataFrame:
+        return connected_components(parts.repartition("part").sortWithinPartitions("part", "node").mapInArrow(stars, "a long, b long"))
+
+    def split(texts: DataFrame) -> DataFrame:
+        """Groups of nodes that share one of their rarest shingles; shingles of one text connect nothing."""
+        own = texts.mapInArrow(tokens, "part long, node long, size int")
+        common = stored(own.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"), "common")
+        most = f"size - ceil(size * {threshold.numerator}L / {threshold.denominator}) + 1"
+        rare = (own.join(common, "part").groupBy("node", "size").agg(F.array_sort(F.collect_set(F.struct("n", "part"))).alias("shared"))
+                .select("node", F.explode(F.expr(f"slice(shared, 1, cast(greatest(0, {most} - (size - size(shared))) as int))")).alias("s")))
+        return connected(rare.select("s.part", "node"))
+
     def search(table):
         sets = {set_id(s): s for t in table.column("text").to_pylist() if len(s := shingles(t, size))}
         names = sorted(sets)
@@ -171,11 +178,14 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
                          "b": pa.array([names[j] for _, j in links], pa.int64())})
 
     own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long"), "nodes")
-    alike = (docs.mapInArrow(parts, "part long, node long").repartition("part")
-             .sortWithinPartitions("part", "node").mapInArrow(stars, "a long, b long"))
-    groups = connected_components(alike)
+    groups = connected(docs.mapInArrow(parts, "part long, node long"))
+    one = own.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    large = stored(groups.groupBy("component").count().where(F.col("count") > CHUNK).select("component"), "large")
+    if not large.isEmpty():
+        texts = docs.join(one.join(groups.join(large, "component", "left_semi"), "node").select("doc_id"), "doc_id", "left_semi")
+        groups = groups.join(large, "component", "left_anti").select("node", "component").union(split(texts).select("node", "component"))
     # One text of each node, with its group; a group of several chunks is searched in all pairs of them.
-    one = own.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node")
+    one = one.join(groups, "node")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = (one.join(sizes, "component")
              .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
