@@ -35,24 +35,30 @@ def high_water_mark(target: DataFrame, col: str):
     return target.select(F.max(col)).scalar()
 
 
-def newer_than_target(source: DataFrame, target: DataFrame, col: str) -> DataFrame:
-    """Source rows strictly above the target's maximum; all rows when the target is empty."""
+def newer_than_target(source: DataFrame, target: DataFrame, col: str, lookback_days: int = 0) -> DataFrame:
+    """Source rows strictly above the target's maximum; all rows when the target is empty.
+
+    ``lookback_days`` lowers the mark of a date column by so many days, for rows that arrive late.
+    """
     mark = high_water_mark(target, col)
+    if lookback_days:
+        mark = F.date_sub(mark, lookback_days)
     return source.where(mark.isNull() | (F.col(col) > mark))
 
 
 def stage_sales_incremental(raw: DataFrame, target: DataFrame, run_ts: dt.datetime,
-                            floor: dt.date = STAGING_FLOOR) -> DataFrame:
+                            floor: dt.date = STAGING_FLOOR, lookback_days: int = 0) -> DataFrame:
     """Later load of staged sales.
 
     Candidates are staged raw rows dated strictly after the target's newest
-    order date (all rows for an empty target). Among candidates sharing a
+    order date (all rows for an empty target), or after ``lookback_days`` before
+    it, so that late rows are not skipped. Among candidates sharing a
     transaction id the latest ``ingested_at`` wins; winners replace target rows
     of the same id or are inserted, stamped with ``run_ts``. Running again with
     the same input changes nothing but ``processed_at`` of the upserted rows.
     """
     staged = raw.where(F.col("order_date") >= F.lit(floor))
-    candidates = newer_than_target(staged, target, "order_date")
+    candidates = newer_than_target(staged, target, "order_date", lookback_days)
     winners = latest_version(candidates.select(*SALES_COLUMNS, "ingested_at"), "transaction_id", "ingested_at")
     delta = winners.select(*SALES_COLUMNS, F.lit(run_ts).cast("timestamp").alias("processed_at"))
     return upsert_by_key(target.select(*SALES_COLUMNS, "processed_at"), delta, "transaction_id")

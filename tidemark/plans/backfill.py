@@ -11,8 +11,12 @@ from tidemark.operators.marts import stage_sales
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "order_date") -> None:
-    """Write a table partitioned by day, so one day can be replaced alone."""
-    df.write.mode("errorifexists").partitionBy(by).parquet(path)
+    """Write a table partitioned by day, so one day can be replaced alone.
+
+    Rows are brought together by day first, large days split over several tasks, so that
+    small days do not get a file from every task.
+    """
+    df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
 
 
 def backfill_day(spark: SparkSession, raw: DataFrame, table_path: str, day: dt.date,
@@ -21,8 +25,8 @@ def backfill_day(spark: SparkSession, raw: DataFrame, table_path: str, day: dt.d
     reconcile counts: one row with rows before, rows after and source rows.
 
     Dynamic partition overwrite replaces only the partitions present in the
-    written data, so every other day stays as it was. Raises if the rebuilt
-    partition does not hold exactly the source rows.
+    written data, so every other day stays as it was. A day without source rows
+    becomes empty. Raises if the rebuilt partition does not hold exactly the source rows.
     """
     def day_rows() -> int:
         return spark.read.parquet(table_path).where(F.col("order_date") == F.lit(day)).count()
@@ -31,8 +35,12 @@ def backfill_day(spark: SparkSession, raw: DataFrame, table_path: str, day: dt.d
     fresh = stage_sales(raw.where(F.col("order_date") == F.lit(day)), run_ts)
     source = fresh.count()
     cols = [c for c in fresh.columns if c != "order_date"] + ["order_date"]
-    (fresh.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date").parquet(table_path))
+    if source:
+        (fresh.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_date").parquet(table_path))
+    elif before:
+        # No row names the partition, so it is written by its own path.
+        fresh.drop("order_date").write.mode("overwrite").parquet(f"{table_path}/order_date={day}")
     after = day_rows()
     if after != source:
         raise RuntimeError(f"backfill of {day}: {after} rows written, {source} in the source")

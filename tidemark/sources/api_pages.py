@@ -64,23 +64,16 @@ def land_records(records: DataFrame, path: str) -> str:
     return path
 
 
-MAX_KEYS = 10_000
-
-
 def _first_seen_key_order(records: DataFrame, field_path: str | None = None) -> list[str]:
     """Keys of the records (or of one nested object) in order of first appearance.
 
-    One aggregate keyed by key name; its result is one row per distinct key,
-    bounded by the width of the schema (more than ``MAX_KEYS`` is an error:
-    such records are maps, not rows).
+    One aggregate keyed by key name; its result is one row per distinct key, as
+    many as the inferred schema has.
     """
     target = F.col("record") if field_path is None else F.get_json_object("record", f"$['{field_path}']")
     keyed = records.select("page_id", "position", F.posexplode(F.json_object_keys(target)).alias("kpos", "key"))
     firsts = keyed.groupBy("key").agg(F.min(F.struct("page_id", "position", "kpos")).alias("first"))
-    rows = firsts.limit(MAX_KEYS + 1).collect()
-    if len(rows) > MAX_KEYS:
-        raise ValueError(f"records have more than {MAX_KEYS} distinct keys")
-    return [r["key"] for r in sorted(rows, key=lambda r: tuple(r["first"]))]
+    return [r["key"] for r in sorted(firsts.collect(), key=lambda r: tuple(r["first"]))]
 
 
 def _reorder(dtype: T.DataType, order: list[str]) -> T.DataType:
