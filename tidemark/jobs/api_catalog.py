@@ -72,10 +72,18 @@ def blank_to_null_job(spark, base_dir):
     return cleanse.blank_to_null(coerce_numerics_job(spark, base_dir))
 
 
+def _written(found, label: str) -> DataFrame:
+    """Write (frame, rows in, rows out) of a deduplication, log how many rows it removed, and read it back."""
+    out, seen_in, seen_out = found
+    path = work_path(out.sparkSession, label)
+    out.write.parquet(path)
+    cleanse.removed_count(seen_in, seen_out)
+    return out.sparkSession.read.schema(out.schema).parquet(path)
+
+
 def drop_exact_duplicates_job(spark, base_dir):
-    """Exact duplicate records removed."""
-    out, _, _ = cleanse.drop_exact_duplicates(blank_to_null_job(spark, base_dir))
-    return out
+    """Exact duplicate records removed; the log says how many."""
+    return _written(cleanse.drop_exact_duplicates(blank_to_null_job(spark, base_dir)), "distinct")
 
 
 def add_audit_columns_job(spark, base_dir):
@@ -84,10 +92,9 @@ def add_audit_columns_job(spark, base_dir):
 
 
 def cleanse_records_job(spark, base_dir):
-    """The full record cleanser over all product pages."""
-    out, _, _ = ing.cleanse_records(spark, product_records(spark, base_dir), mapping(spark, base_dir), RUN_TS,
-                                    work_path(spark, "landing"))
-    return out
+    """The full record cleanser over all product pages; the log says how many duplicates it removed."""
+    return _written(ing.cleanse_records(spark, product_records(spark, base_dir), mapping(spark, base_dir), RUN_TS,
+                                        work_path(spark, "landing")), "cleansed")
 
 
 def check_required_columns_job(spark, base_dir):
