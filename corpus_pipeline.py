@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: filter, deduplicate, decontaminate, mask secrets and mix.
 
 Each stage takes (spark, docs, folder of the tables) and returns the documents it keeps, with the
-columns of ``documents``; the last one returns what the mix takes of each.
+columns of ``documents``; the last one returns their texts, mixed in blocks.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """What a mix of the sources to target weights takes of each document."""
-    return mixing.mix_sources(docs)[1]
+    """The texts of all documents in blocks, mixed to target weights, by shard and slot."""
+    return mixing.mixed_text(docs)[0]
 
 
 STAGES = [

@@ -98,6 +98,34 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(frame.where("false"))[1].count() == 0
 
 
+def test_mix_holds_the_words_of_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLICE_WORDS", 5000)
+    rng = random.Random(4)
+    docs = [(i, rng.choice([" ", "\n  ", "\u00a0x\t"]).join(f"{i}:{k}" for k in range(rng.randrange(1, 400))), rng.choice(["a", "a", "b", None])) for i in range(300)]
+    docs += [(300, None, "a"), (301, " \n", "b"), docs[0], docs[0], (None, "x y", "b"), (None, "z", "b")]
+    mixed, rows = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    texts = {(d[0], d[2], len((d[1] or "").encode().split())): d[1] for d in docs}
+    words, sizes = {}, {}
+    for r in sorted((r for r in rows.collect() if r["size"]), key=lambda r: r.start):
+        own = words.setdefault(r.source, [])
+        assert r.start == len(own)
+        own += texts[r.doc_id, r.source, r["size"]].encode().split()
+        sizes[r.source] = r.source_size
+    assert {s: len(w) for s, w in words.items()} == sizes
+    found = mixed.collect()
+    assert sorted(r.shard * mixing.SHARD_SLOTS + r.slot for r in found) == list(range(len(found)))
+    for r in found:
+        length = max(1, min(mixing.BLOCK_WORDS, sizes[r.source] // mixing.LEAST_BLOCKS))
+        assert r.text.encode().split() == words[r.source][r.block * length:(r.block + 1) * length]
+        assert sum(p.words for p in r.parts) == len(r.text.encode().split())
+
+
+def test_pieces_keep_white_space():
+    text = "  a b\n\n\tc\u00a0d  e\n"
+    assert mixing.pieces(text, 3, 4, 2) == [(1, 1, "  a "), (2, 2, "b\n\n\tc\u00a0d  "), (3, 1, "e\n")]
+    assert mixing.pieces(text, 4, 4, 9) == [(0, 4, text)]
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(5)
 

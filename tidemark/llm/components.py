@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.session import work_path
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared work folder and read back, which cuts its lineage."""
     path = work_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -35,7 +35,7 @@ def similar_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What a mix of the sources to target weights takes of each document."""
+    """Write a mix of the sources to target weights and tell what it takes of each document."""
     rows = mixing.mix_sources(source_scan(spark, base_dir, "documents", ["doc_id", "text", "source"]))[1]
     return rows.select("doc_id", "size", "source_size", "target", "taken")
 
