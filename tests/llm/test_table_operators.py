@@ -139,3 +139,14 @@ def test_resampling_prefers_the_target(spark):
     assert len(rows) == 802 and len(kept) == 200
     assert sum(i % 4 == 0 and i >= 400 for i in kept) >= 90  # of 100 never seen by the target model
     assert not {800, 801} & set(kept)
+
+
+def test_resampling_weighs_every_word(spark):
+    frame = spark.createDataFrame([(0, "a"), (1, "a b"), (2, "a b " * 200), (3, "c d e")], "doc_id long, text string")
+    target = frame.where("doc_id = 1")
+    raw = resampling.gram_counts(frame) + 1
+    wanted = resampling.gram_counts(target) + resampling.BUCKETS * raw / raw.sum()
+    for r in resampling.resample(frame, target).join(frame, "doc_id").collect():
+        grams = resampling._buckets(r.text)
+        expected = sum(math.log(wanted[g] / wanted.sum()) - math.log(raw[g] / raw.sum()) for g in grams)
+        assert abs(r.log_weight - expected) < 1e-6

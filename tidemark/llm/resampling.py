@@ -18,8 +18,6 @@ from tidemark.llm.hashing import mix, word_hashes
 from tidemark.operators.ordering import ordered_positions
 
 BUCKETS = 1 << 14
-#: Weights are those of an average excerpt of so many n-grams, so that long texts do not outweigh the noise.
-EXCERPT = 100
 
 
 def _buckets(text: str | None) -> np.ndarray:
@@ -50,14 +48,16 @@ def resample(docs: DataFrame, target: DataFrame, fraction: float = 0.5, seed: in
     with the largest draws, ties to smaller ids. Texts without words weigh 0 and are drawn
     from last. The noise depends on id and seed only, so reruns agree.
     """
-    wanted, raw = gram_counts(target) + 1.0, gram_counts(docs) + 1.0
+    raw = gram_counts(docs) + 1.0
+    # Spread like all texts, the prior of a small target favours no text for its length.
+    wanted = gram_counts(target) + BUCKETS * raw / raw.sum()
     ratio = np.log(wanted / wanted.sum()) - np.log(raw / raw.sum())
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_buckets(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([float(ratio[b].mean() * EXCERPT) if len(b) else None for b in found], pa.float64())],
+                [batch.column("doc_id"), pa.array([float(ratio[b].sum()) if len(b) else None for b in found], pa.float64())],
                 ["doc_id", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
