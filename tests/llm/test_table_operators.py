@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tidemark.llm import mixing, neighbours, page_text, resampling, warc
+from tidemark.llm import jobs, mixing, neighbours, page_text, resampling, warc
 
 
 def test_neighbours_against_all_products(spark, monkeypatch):
@@ -141,6 +141,13 @@ def test_resampling_prefers_the_target(spark):
     assert not {800, 801} & set(kept)
 
 
+def test_resampling_counts_all_good_documents(spark, scratch, monkeypatch):
+    spark.range(20_500).selectExpr("id as doc_id", "'w' as text").write.parquet(f"{scratch}/documents.parquet")
+    spark.range(20_500).selectExpr("id as doc_id", "1 as quality").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(resampling, "resample", lambda docs, target: target)
+    assert jobs.resampled_documents_job(spark, scratch).count() == 20_500
+
+
 def test_resampling_weighs_every_word(spark):
     frame = spark.createDataFrame([(0, "a"), (1, "a b"), (2, "a b " * 200), (3, "c d e")], "doc_id long, text string")
     target = frame.where("doc_id = 1")

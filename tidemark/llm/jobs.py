@@ -75,11 +75,7 @@ def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resampled_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The half of the documents drawn by their likeness to those labelled as good.
-
-    The target model counts at most 20,000 labelled documents, chosen by a hash of their ids.
-    """
+    """The half of the documents drawn by their likeness to all those labelled as good."""
     docs = source_scan(spark, base_dir, "documents", ["doc_id", "text"])
-    good = (source_scan(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000))
-    return resampling.resample(docs, docs.join(good, "doc_id").select("text"))
+    good = source_scan(spark, base_dir, "labels").where("quality = 1")
+    return resampling.resample(docs, docs.join(good, "doc_id", "left_semi").select("text"))
