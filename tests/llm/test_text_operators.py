@@ -188,6 +188,15 @@ def test_segments_match_their_definition():
         assert all(abs(s - sum(scores[a:b])) < 1e-9 for s, a, b in got)
 
 
+def test_lexicon_holds_all_telling_words(spark):
+    # Made-up words, each in twelve toxic texts after twelve different words.
+    telling = [f"grue{i}" for i in range(10_400)]
+    docs = [(i, " ".join(f"{w} n{(i * 31 + k) % 97}" for k, w in enumerate(telling))) for i in range(12)]
+    docs += [(12 + i, " ".join(f"n{(i + k * k) % 97} m{(k * (i + 1)) % 9973}" for k in range(20_000))) for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(92)], "doc_id long, toxic int")
+    assert set(toxicity.fit_lexicon(frame(spark, docs), labels)[0]) >= set(telling[1:])  # the first has no word before it
+
+
 def test_toxicity_on_labels_held_out(spark):
     rng = random.Random(1)
     docs, labels = [], []

@@ -49,8 +49,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000) -> t
     share = F.col("bad") / n
     evidence = n * (share * F.log(share / rate)
                     + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0))
-    rows = counts.where((share > 3 * rate) & (evidence > math.log(100 * size))).orderBy(evidence.desc(), "word") \
-        .limit(10_000).collect()
+    rows = counts.where((share > 3 * rate) & (evidence > math.log(100 * size))).orderBy(evidence.desc(), "word").collect()
 
     def odds(bad_n: float, good_n: float) -> float:
         prior = PRIOR * (bad_n + good_n) / (bad + good)
