@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontaminate, jaccard, licenses, mixing, neighbours, page_text, resampling, secret_scan, toxicity, warc,
+    decontaminate, jaccard, licenses, mixing, neighbours, packing, page_text, resampling, secret_scan, toxicity, vector_codes, warc,
 )
 from tidemark.session import work_path
 from tidemark.sources.tables import source_scan
@@ -79,3 +81,17 @@ def resampled_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = source_scan(spark, base_dir, "documents", ["doc_id", "text"])
     good = source_scan(spark, base_dir, "labels").where("quality = 1")
     return resampling.resample(docs, docs.join(good, "doc_id", "left_semi").select("text"))
+
+
+def vector_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of four bytes for each embedding, with the error it makes."""
+    return vector_codes.code_report(source_scan(spark, base_dir, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def packed_documents_job(spark: SparkSession, base_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Where each document lies in training sequences of 2,048 tokens.
+
+    The vocabulary defaults to ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packed_pieces(packing.pack(source_scan(spark, base_dir, "documents", ["doc_id", "text"]), ranks_file))
