@@ -92,7 +92,7 @@ def test_code_report_and_odd_tables(spark):
     vectors = spark.createDataFrame([(2, [1.0, 0.0, 0.0, 0.0], None), (2, [1.0, 0.0, 0.0, 0.0], None), (None, [0.0, 0.0, 0.0, -0.0001], 4)],
                                     "vec_id long, embedding array<float>, label int")
     rows = vector_codes.code_report(vectors).orderBy("vec_id").collect()
-    assert [(r.vec_id, r.code, r.error, r.label_error) for r in rows] == [(None, "00000002", 0, 0), (2, "00000000", 0, 0), (2, "00000000", 0, 0)]
+    assert [(r.vec_id, r.code, r.error, r.label_error) for r in rows] == [(None, "02000002", 0, 0), (2, "00000000", 0, 0), (2, "00000000", 0, 0)]
     assert vector_codes.code_report(vectors.where("false")).count() == 0
     with pytest.raises(Exception, match="components must be below"):
         vector_codes.compress(vectors.selectExpr("vec_id", "transform(embedding, x -> x * 1e9) as embedding", "label"))
