@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from tidemark.llm import packing
@@ -61,12 +62,12 @@ def test_every_token_has_its_place(spark):
                              f"{folder}/byte_bpe_50k.tiktoken", capacity=64).collect()
     found, total = {}, 0
     for row in sequences:
-        at = 0
+        at, ids = 0, np.frombuffer(row.ids, "<u4").tolist()
         for part in row.parts:
             assert part.offset == at
-            found[part.doc_id, part.piece] = part.start, row.ids[at:at + part.length]
+            found[part.doc_id, part.piece] = part.start, ids[at:at + part.length]
             at += part.length
-        assert at == len(row.ids) <= 64
+        assert at == len(ids) <= 64
     for i, text in enumerate(texts):
         ids, at, piece = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], 0, 0
         total += len(ids)

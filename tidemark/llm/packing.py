@@ -28,7 +28,7 @@ from tidemark.llm.components import stored
 #: Splits texts into the words and signs that byte-level BPE encodes one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that a task holds before it hands rows on.
-HELD = 1 << 21
+HELD = 1 << 19
 
 #: Lengths of the pieces of a sequence (each with its copies), and the number of sequences filled so.
 Filling = tuple[tuple[tuple[int, int], ...], int]
@@ -167,12 +167,11 @@ def tokenised(docs: DataFrame, ranks_file: str, capacity: int, end_id: int) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen, task = encoding(ranks_file), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
 
-        def rows(batch: pa.RecordBatch, at: list[int], found: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        def rows(batch: pa.RecordBatch, at: list[int], found: list[tuple], ids: list[bytes]) -> pa.RecordBatch:
             columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
-            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
             return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(at, pa.int64())), columns[0].cast(pa.int32()), *columns[1:],
-                 pa.array([task] * len(at), pa.int32()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids), pa.int32()))],
+                 pa.array([task] * len(at), pa.int32()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "nth", "task", "ids"])
 
         for batch in batches:
@@ -184,7 +183,7 @@ def tokenised(docs: DataFrame, ranks_file: str, capacity: int, end_id: int) -> D
                     start = max(0, end - capacity) if piece else 0
                     at.append(i)
                     found.append((piece, start, end - start, seen[end - start]))
-                    ids.append(own[start:end])
+                    ids.append(own[start:end].astype("<u4").tobytes())
                     seen[end - start] += 1
                 held += len(own)
                 if held > HELD:
@@ -194,7 +193,7 @@ def tokenised(docs: DataFrame, ranks_file: str, capacity: int, end_id: int) -> D
                 yield rows(batch, at, found, ids)
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, nth long, task int, ids array<int>")
+        cut, f"doc_id {kind}, piece int, start long, length long, nth long, task int, ids binary")
 
 
 def _places(plan: list[Filling]) -> pd.DataFrame:
@@ -213,7 +212,7 @@ def _places(plan: list[Filling]) -> pd.DataFrame:
 def pack(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Sequences of at most ``capacity`` tokens that hold all texts of ``docs`` (``doc_id``, ``text``).
 
-    One row per sequence: ``sequence_id``, its token ``ids``, and its ``parts`` by ``offset``, each with the ``doc_id`` and
+    One row per sequence: ``sequence_id``, its token ``ids`` (little-endian numbers of 32 bits), and its ``parts`` by ``offset``, each with the ``doc_id`` and
     number (``piece``) of the text's piece, the tokens before it in its text (``start``) and its ``length``. NULL texts count
     as empty; an empty text is its end mark alone. Repeated rows and NULL ids are packed like others; an empty table gives
     no sequence. ``ranks_file`` lists the tokens of a byte-level BPE vocabulary by rank, in base 64, and lies at the same path on all machines.
@@ -238,19 +237,14 @@ def pack(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_id: int = 0
              .select("place.sequence_id", F.struct("place.offset", "doc_id", "piece", "start", "length").alias("part"), "ids"))
     full = F.col("part.length") == capacity
     shared = (found.where(~full).groupBy("sequence_id")
-              .agg(F.sort_array(F.collect_list(F.struct(F.col("part.offset").alias("offset"), "part", "ids"))).alias("rows"))
-              .select("sequence_id", F.flatten("rows.ids").alias("ids"), F.col("rows.part").alias("parts")))
+              .agg(F.expr("listagg(ids) within group (order by part.offset)").alias("ids"), F.sort_array(F.collect_list("part")).alias("parts")))
     return found.where(full).select("sequence_id", "ids", F.array("part").alias("parts")).union(shared)
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """A row per piece in ``sequences`` with its place and the CRC-32 of its ids there, as little-endian 32-bit numbers."""
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        from zlib import crc32
-        return ids.map(lambda own: crc32(np.asarray(own, "<u4").tobytes()))
-
-    parts = F.transform("parts", lambda p: F.struct(p.alias("part"), F.slice("ids", p.offset.cast("int") + 1, p.length.cast("int")).alias("ids")))
+    """A row per piece in ``sequences`` with its place and the CRC-32 of its ids there."""
+    parts = F.transform("parts", lambda p: F.struct(
+        p.alias("part"), F.crc32(F.substring("ids", (4 * p.offset + 1).cast("int"), (4 * p.length).cast("int"))).alias("crc")))
     return (sequences.select("sequence_id", F.explode(parts).alias("own")).select(
-        "own.part.doc_id", "own.part.piece", "own.part.start", "own.part.length", checksum("own.ids").alias("ids_crc32"),
+        "own.part.doc_id", "own.part.piece", "own.part.start", "own.part.length", F.col("own.crc").alias("ids_crc32"),
         "sequence_id", "own.part.offset"))
