@@ -14,7 +14,7 @@ import duckdb
 
 import tidemark.jobs
 
-TABLES = ("shop_orders", "order_lines", "raw_sales", "raw_customers", "api_pages", "column_mappings")
+TABLES = ("shop_orders", "order_lines", "raw_sales", "raw_customers", "api_pages", "column_mappings", "stock_levels", "events")
 JOBS_DIR = Path(tidemark.jobs.__file__).parent
 
 

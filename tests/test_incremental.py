@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import incremental, marts
@@ -120,3 +121,10 @@ def test_table_read_back(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     df.write.parquet(f"{scratch}/t")
     assert read_table(spark, f"{scratch}/t").count() == 1
+
+
+@pytest.mark.parametrize("keys", [[1, 1], [None]])
+def test_upsert_rejects_repeated_and_null_keys(spark, keys):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    with pytest.raises(Exception, match="NULL or repeated key"):
+        incremental.upsert_by_key(target, spark.createDataFrame([(k, "new") for k in keys], "id int, v string"), "id").collect()

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleanse, windows
+from tidemark.plans import daily_loads, recorded_api
 from tidemark.plans import ingest as ing
 from tidemark.session import use_utc, work_path
 from tidemark.sinks.tables import batched_append, read_table
-from tidemark.sources.api_pages import record_versions, records_to_table, unwrap_hits
+from tidemark.sources.api_pages import load_audit, record_versions, records_to_table, unwrap_hits
 from tidemark.sources.tables import source_scan
 
 UTC = dt.timezone.utc
@@ -171,3 +172,27 @@ def bisect_oversize_windows_job(spark, base_dir):
     sized = first.withColumn("ts", parse_utc_timestamp(F.col("lm")))
     day_windows = windows.windows_of(windows.adaptive_windows(spark, sized, RANGE_START, RANGE_END, 1500))
     return windows.bisect_oversize_windows(spark, sized, day_windows, 200_000, 5)
+
+
+def api_load_audit_job(spark, base_dir):
+    """Announced against received records of every fetched window."""
+    return load_audit(pages(spark, base_dir))
+
+
+def api_window_extract_job(spark, base_dir):
+    """All records of the product windows, read page by page from the recorded replies."""
+    path = work_path(spark, "extract")
+    recorded_api.extract_windows(pages(spark, base_dir).where(F.col("endpoint") == ENDPOINT)).write.parquet(path)
+    return recorded_api.complete_records(spark.read.parquet(path))
+
+
+def api_daily_loads_job(spark, base_dir):
+    """The product table after a year of daily runs, which catch up a quarter at a time."""
+    own = pages(spark, base_dir).where(F.col("endpoint") == ENDPOINT)
+    names, path = mapping(spark, base_dir), work_path(spark, "daily_loads")
+    quarters = [dt.date(RANGE_START.year, month, 1) for month in (1, 4, 7, 10)] + [RANGE_END.date()]
+    for first, following in zip(quarters, quarters[1:]):
+        daily_loads.load_days(spark, own, names, path, work_path(spark, "daily_load"), first, following - dt.timedelta(days=1))
+    table = read_table(spark, path).drop(daily_loads.RUN)
+    audit = ["_loaded_at", "_pipeline_version"]
+    return table.select(*[c for c in table.columns if c not in audit], *audit)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import basket
 from tidemark.operators.abc import product_abc
+from tidemark.operators.stock import inventory_turnover
 from tidemark.session import use_utc
 from tidemark.sources.tables import source_scan
 
@@ -40,3 +41,18 @@ def frequent_itemsets_job(spark, base_dir):
 def product_abc_analysis_job(spark, base_dir):
     """Products classed A, B, C by cumulative line revenue."""
     return product_abc(_lines(spark, base_dir, ["product_code", "quantity", "unit_price"]))
+
+
+def customer_product_offers_job(spark, base_dir):
+    """The five products to offer each customer next."""
+    pairs = basket.basket_pairs(_baskets(spark, base_dir), PAIR_SUPPORT)
+    orders = source_scan(spark, base_dir, "shop_orders", ["order_id", "customer_id", "order_status"])
+    return basket.customer_offers(_lines(spark, base_dir, ["order_id", "product_code"]), orders, pairs)
+
+
+def inventory_turnover_job(spark, base_dir):
+    """Stock turnover and days of stock of each product in 2025."""
+    return inventory_turnover(
+        _lines(spark, base_dir, ["order_id", "line_no", "product_code", "quantity"]),
+        source_scan(spark, base_dir, "shop_orders", ["order_id", "order_date", "order_status"]),
+        source_scan(spark, base_dir, "stock_levels"), 2025)

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import rfm
+from tidemark.operators.churn_model import churn_probability
+from tidemark.operators.visits import visit_conversion
 from tidemark.session import use_utc, work_path
 from tidemark.sources.tables import source_scan
 
@@ -139,3 +141,14 @@ def rfm_segment_migration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly flows of customers between RFM segments, 2024-01 to 2026-01."""
     snaps = rfm.rfm_snapshots(_orders(spark, base_dir), MIGRATION_FIRST, MIGRATION_LAST)
     return rfm.rfm_segment_migration(snaps, MIGRATION_FIRST, MIGRATION_LAST)
+
+
+def churn_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each active customer buys nothing in the half year from July 2025."""
+    return churn_probability(_orders(spark, base_dir), dt.date(2025, 7, 1))
+
+
+def visit_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits to the site per day and the shares of them that browse on and buy."""
+    use_utc(spark)
+    return visit_conversion(source_scan(spark, base_dir, "events", ["event_id", "user_id", "ts", "event_type"]))

@@ -224,14 +224,12 @@ def sales_mart_build_job(spark, base_dir):
     return read_table(spark, paths["sales_multi_grain"])
 
 
-# -- incremental --------------------------------------------------------------------------
+def customer_history_job(spark, base_dir):
+    """Every state of each customer's name and email with its period."""
+    return cust.customer_history(raw_customers(spark, base_dir))
 
-def stage_sales_daily_replay_job(spark, base_dir):
-    """Replay the feed day by day from an empty table; returns the final table."""
-    from tidemark.plans.replay import replay_feed
-    root = work_path(spark, "daily_replay")
-    return replay_feed(spark, raw_sales(spark, base_dir), root)
 
+# -- incremental --------------------------------------------------------------------------
 
 def late_rows_skipped_job(spark, base_dir):
     """Feed rows the strict high-water mark never loads."""

@@ -87,3 +87,25 @@ def cross_sell_top(pairs: DataFrame, top: int = 5) -> DataFrame:
     w = Window.partitionBy("product").orderBy(F.col("lift").desc(), F.col("orders_ab").desc(), F.col("partner"))
     ranked = both.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
     return ranked.select("product", "rank", "partner", "orders_ab", "lift", "confidence")
+
+
+def customer_offers(lines: DataFrame, orders: DataFrame, pairs: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` products to offer each customer, with the owned product that speaks most for each.
+
+    A customer owns what completed orders hold. A product pairs with an owned one as in ``pairs``; its score is the greatest
+    confidence over the owned products, ties going to the smaller code. A customer's products are first matched one by
+    one, so that many orders of one customer are combined before they meet the rules.
+    """
+    bought = orders.where((F.col("order_status") == "completed") & F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
+    owned = (lines.where(F.col("product_code").isNotNull()).select("order_id", "product_code").join(bought, "order_id")
+             .select("customer_id", "product_code").distinct())
+    rules = pairs.select(F.col("product_a").alias("because_of"), F.col("product_b").alias("offer"), F.col("confidence_a_b").alias("score")).unionAll(
+        pairs.select("product_b", "product_a", "confidence_b_a"))
+    # The greatest score with the smallest code: smaller scores and larger codes sort last.
+    offers = (owned.withColumnRenamed("product_code", "because_of").join(rules, "because_of")
+              .groupBy("customer_id", F.col("offer").alias("product_code"))
+              .agg(F.min(F.struct((-F.col("score")).alias("lost"), "because_of")).alias("best"))
+              .join(owned, ["customer_id", "product_code"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy("best.lost", "product_code")
+    return (offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("customer_id", "rank", "product_code", "best.because_of", (-F.col("best.lost")).alias("score")))

@@ -12,9 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,13 +77,7 @@ def coerce_timestamps(df: DataFrame) -> DataFrame:
     ])
 
 
-def numeric_types(df: DataFrame) -> dict[str, str]:
-    """For each text column, ``bigint`` if every non-empty value is an integer,
-    else ``double`` if every one is a decimal number; columns staying text are
-    left out, as are those with an integer that no bigint holds. One aggregate over all columns."""
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not text:
-        return {}
+def _numeric_tests(text: Sequence[str]) -> list[Column]:
     aggs = []
     for i, c in enumerate(text):
         v = F.col(f"`{c}`")
@@ -92,15 +86,45 @@ def numeric_types(df: DataFrame) -> dict[str, str]:
                  F.count_if(filled & ~v.rlike(INTEGER_TEXT)).alias(f"i{i}"),
                  F.count_if(filled & v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNull()).alias(f"l{i}"),
                  F.count_if(filled & ~v.rlike(DECIMAL_TEXT)).alias(f"d{i}")]
-    row = df.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(text):
-        if row[f"n{i}"] == 0 or row[f"l{i}"]:
-            continue
-        if row[f"i{i}"] == 0:
-            out[c] = "bigint"
-        elif row[f"d{i}"] == 0:
-            out[c] = "double"
+    return aggs
+
+
+def _text_type(row: Row, i: int) -> str | None:
+    """Type of text column ``i`` by its tests; None without a value."""
+    if not row[f"n{i}"]:
+        return None
+    if row[f"l{i}"] or row[f"d{i}"]:
+        return "string"
+    return "double" if row[f"i{i}"] else "bigint"
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def numeric_types(df: DataFrame) -> dict[str, str]:
+    """For each text column, ``bigint`` if every non-empty value is an integer,
+    else ``double`` if every one is a decimal number; columns staying text are
+    left out, as are those with an integer that no bigint holds. One aggregate over all columns."""
+    text = _text_columns(df)
+    if not text:
+        return {}
+    row = df.agg(*_numeric_tests(text)).first()
+    types = {c: _text_type(row, i) for i, c in enumerate(text)}
+    return {c: t for c, t in types.items() if t in ("bigint", "double")}
+
+
+def text_types_by(df: DataFrame, key: str) -> dict[str, dict[str, list]]:
+    """For each text column, the values of ``key`` for whose rows it is ``bigint``, ``double`` or ``string``.
+
+    Values of ``key`` without a value in the column are left out. One aggregate; ``key`` is expected to have few values.
+    """
+    text = _text_columns(df)
+    out: dict[str, dict[str, list]] = {c: {} for c in text}
+    for row in df.groupBy(key).agg(*_numeric_tests(text)).collect():
+        for i, c in enumerate(text):
+            if kind := _text_type(row, i):
+                out[c].setdefault(kind, []).append(row[key])
     return out
 
 

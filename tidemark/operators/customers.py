@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import email_domain, full_name
+from tidemark.operators.ordering import ordered_positions
 
 RAW_CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "updated_at"]
 
@@ -48,3 +49,22 @@ def customer_latest(raw: DataFrame) -> DataFrame:
     """The latest extracted version of each customer, columns as given."""
     return latest_version(raw.select(*RAW_CUSTOMER_COLUMNS), "customer_id", "updated_at").select(
         *RAW_CUSTOMER_COLUMNS)
+
+
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Each state of a customer's name and email with the period in which it held.
+
+    A version equal to the one just before it begins no new state; values compare exactly and NULL equals NULL.
+    ``valid_to`` is when the next state begins, NULL for the current one, so the periods of a customer neither overlap
+    nor leave a gap. Rows equal in ``customer_id`` and ``updated_at`` are copies. A customer with very many versions is
+    spread over several tasks.
+    """
+    state = ["first_name", "last_name", "email"]
+    versions = (raw.dropDuplicates(["customer_id", "updated_at"])
+                .select("customer_id", *state, F.col("updated_at").alias("valid_from"), F.struct(*state).alias("state")))
+    ordered = ordered_positions(versions, [F.col("valid_from")], ["customer_id"], previous=["state"])
+    begun = ordered.where((F.col("position") == 1) | ~F.col("state").eqNullSafe(F.col("prev_state")))
+    # Backwards in time, the state before is the next one.
+    back = ordered_positions(begun.select("customer_id", *state, "valid_from"), [F.col("valid_from").desc()], ["customer_id"],
+                             previous=["valid_from"])
+    return back.select("customer_id", *state, "valid_from", F.col("prev_valid_from").alias("valid_to"))

@@ -18,16 +18,30 @@ from tidemark.operators.customers import customers, latest_version
 from tidemark.operators.marts import SALES_COLUMNS, STAGING_FLOOR
 
 
+def one_row_per_key(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``delta`` as it is; reading it fails when a key is NULL or repeated.
+
+    Costs no shuffle when ``delta`` comes from an aggregate over the same keys.
+    """
+    row = F.first(F.struct(*[c for c in delta.columns if c not in keys]))
+    valid = F.count("*") == 1
+    for k in keys:
+        valid = valid & F.first(F.col(k).isNotNull())
+    found = delta.groupBy(*keys).agg(row.alias("_row"), valid.alias("_valid"))
+    error = F.raise_error(F.concat(F.lit("NULL or repeated key in an upsert: "), F.to_json(F.struct(*keys))))
+    found = found.withColumn("_row", F.when(F.col("_valid"), F.col("_row")).otherwise(error))
+    return found.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in delta.columns])
+
+
 def upsert_by_key(target: DataFrame, delta: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Rows of ``target`` whose key is not in ``delta``, plus all of ``delta``.
 
-    ``delta`` must hold one row per key (deduplicate it first). An anti join
-    never repeats target rows, so the delta keys need no separate distinct;
-    AQE splits skewed key partitions.
+    Reading the result fails when ``delta`` has a NULL key or more than one row per key, so deduplicate it first.
+    An anti join never repeats target rows, so the delta keys need no separate distinct; AQE splits skewed key partitions.
     """
     keys = [key] if isinstance(key, str) else list(key)
     kept = target.join(delta.select(*keys), keys, "left_anti")
-    return kept.unionByName(delta.select(*target.columns))
+    return kept.unionByName(one_row_per_key(delta.select(*target.columns), keys))
 
 
 def high_water_mark(target: DataFrame, col: str):

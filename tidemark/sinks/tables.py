@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sinks.widening import loses_digits, merge_types, stored_name, wider
+
 log = logging.getLogger(__name__)
 
 DISPOSITIONS = ("append", "overwrite", "errorifexists")
@@ -26,11 +28,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with the schemas of all its files merged."""
+def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table with the schemas of all its files merged, each column in the widest type it ever had."""
+    return merge_types(_stored(spark, path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable table is stored at ``path``."""
     try:
@@ -64,36 +70,24 @@ def batched_append(df: DataFrame, path: str, batch_size: int = 100_000) -> dict:
     return {"rows_written": rows, "batches": math.ceil(rows / batch_size) if rows else 0}
 
 
-_NUMERIC_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4, T.FloatType: 5, T.DoubleType: 6}
-
-
-def _wider(a: T.DataType, b: T.DataType) -> T.DataType | None:
-    ra, rb = _NUMERIC_RANK.get(type(a)), _NUMERIC_RANK.get(type(b))
-    if ra and rb:
-        return a if ra >= rb else b
-    return None
-
-
 def append_new_columns(df: DataFrame, path: str, batch_size: int = 100_000) -> dict:
-    """Append rows whose schema may have gained columns.
+    """Append rows whose schema may have gained columns or changed types.
 
-    Columns the table already has keep the table's type when the new type is a
-    narrower number (the new rows are cast up), and text stays text. A column whose new type is
-    wider or different cannot be merged with earlier files without rewriting
-    them, so it is an error: the earlier files stay as written.
+    Rows of a narrower number type, or of any plain type for a text column, are cast to the type the table has. Values of a
+    wider or another type are stored beside the earlier ones, which stay as written; ``read_table`` then gives the
+    column the widest type.
     """
     spark = df.sparkSession
     if table_exists(spark, path):
-        existing = {f.name: f.dataType for f in read_table(spark, path).schema.fields}
+        existing = {f.name: f.dataType for f in _stored(spark, path).schema.fields}
         cols = []
         for f in df.schema.fields:
-            old = existing.get(f.name)
+            old, value = existing.get(f.name), F.col(f"`{f.name}`")
             if old is None or old == f.dataType:
-                cols.append(F.col(f"`{f.name}`"))
-            elif _wider(old, f.dataType) == old or isinstance(old, T.StringType) and isinstance(f.dataType, T.AtomicType):
-                cols.append(F.col(f"`{f.name}`").cast(old).alias(f.name))
+                cols.append(value)
+            elif wider(old, f.dataType) == old and isinstance(f.dataType, T.AtomicType) and not loses_digits(f.dataType, old):
+                cols.append(value.cast(old).alias(f.name))
             else:
-                raise TypeError(f"column {f.name}: table has {old.simpleString()}, "
-                                f"new rows have {f.dataType.simpleString()}")
+                cols.append(value.alias(stored_name(f.name, f.dataType)))
         df = df.select(*cols)
     return batched_append(df, path, batch_size)

@@ -32,6 +32,7 @@ import importlib
 import json
 import os
 import time
+from collections.abc import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -79,6 +80,21 @@ def _parse(s: str) -> dt.datetime:
     return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
 
 
+def page_through(request: Callable[[int], dict | None], page_size: int) -> Iterator[tuple[int, list[str]]]:
+    """Offset and records (JSON texts) of the pages of a window, each offset following from the replies before.
+
+    ``request`` returns the reply for an offset, or None when there is no good one. A page with fewer than ``page_size``
+    entries is the last. An entry ``{"data": record}`` stands for the record.
+    """
+    offset = 0
+    while (reply := request(offset)) is not None:
+        hits = reply.get("hits") or []
+        yield offset, [json.dumps(h["data"] if isinstance(h, dict) and "data" in h else h, ensure_ascii=False) for h in hits]
+        if len(hits) < page_size:
+            return
+        offset += len(hits)
+
+
 class WindowPartition(InputPartition):
     def __init__(self, start: str, end: str):
         super().__init__((start, end))
@@ -124,23 +140,20 @@ class RestWindowReader(DataSourceReader):
             attempt += 1
 
     def _window(self, send, start: dt.datetime, end: dt.datetime, depth: int, state: dict):
+        def request(offset: int) -> dict:
+            if offset and self.pause:
+                time.sleep(self.pause)
+            return self._post(send, {**{
+                "offset": offset, "limit": self.page_size, "sort": [{"lastModified": "asc"}],
+                "filter": {"range": {"last_modified": {"gte": _iso(start), "lt": _iso(end)}}}}, **self.params}, state)
+
         rows = []
         try:
-            for page in range(self.max_pages):
-                offset = page * self.page_size
-                body = {**{"offset": offset, "limit": self.page_size, "sort": [{"lastModified": "asc"}],
-                           "filter": {"range": {"last_modified": {"gte": _iso(start), "lt": _iso(end)}}}},
-                        **self.params}
-                reply = self._post(send, body, state)
-                hits = reply.get("hits") or []
-                for pos, entry in enumerate(hits):
-                    rec = entry["data"] if isinstance(entry, dict) and "data" in entry else entry
-                    rows.append((start, end, offset, pos, json.dumps(rec, ensure_ascii=False)))
-                if len(hits) < self.page_size:
-                    return rows
-                if self.pause:
-                    time.sleep(self.pause)
-            raise PagesLeft(f"window {_iso(start)}..{_iso(end)} has more than {self.max_pages} pages")
+            for page, (offset, records) in enumerate(page_through(request, self.page_size), 1):
+                rows += [(start, end, offset, pos, record) for pos, record in enumerate(records)]
+                if page == self.max_pages and len(records) >= self.page_size:
+                    raise PagesLeft(f"window {_iso(start)}..{_iso(end)} has more than {self.max_pages} pages")
+            return rows
         except WindowTooLarge:
             if depth >= self.max_depth:
                 raise
