@@ -137,6 +137,7 @@ def test_resampling_prefers_the_target(spark):
     rows = resampling.resample(frame, frame.where("doc_id % 4 = 0 and doc_id < 400"), fraction=0.25).collect()
     kept = [r.doc_id for r in rows if r.kept]
     assert len(rows) == 802 and len(kept) == 200
+    assert set(kept) == {r.doc_id for r in sorted(rows, key=lambda r: (-r.draw, r.doc_id))[:200]}
     assert sum(i % 4 == 0 and i >= 400 for i in kept) >= 90  # of 100 never seen by the target model
     assert not {800, 801} & set(kept)
 

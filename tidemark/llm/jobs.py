@@ -13,6 +13,9 @@ from tidemark.llm import (
 from tidemark.session import work_path
 from tidemark.sources.tables import source_scan
 
+#: Ids that are sent to all tasks (some 100 MB), so that texts need not move to find the labelled ones. More are joined by a shuffle.
+BROADCAST_IDS = 5_000_000
+
 
 def contamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages of 13 words inside each document, and whether they make it contaminated."""
@@ -79,7 +82,9 @@ def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def resampled_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The half of the documents drawn by their likeness to all those labelled as good."""
     docs = source_scan(spark, base_dir, "documents", ["doc_id", "text"])
-    good = source_scan(spark, base_dir, "labels").where("quality = 1")
+    good = source_scan(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
     return resampling.resample(docs, docs.join(good, "doc_id", "left_semi").select("text"))
 
 
