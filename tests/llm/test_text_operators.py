@@ -144,6 +144,24 @@ def test_license_notices(spark):
     assert licenses.license_notices(frame(spark, [])).count() == 0
 
 
+def test_long_notices_match_comparing_all_blocks(spark):
+    rng = random.Random(8)
+    notices = [("long", prose(rng, 500, 2000)), ("middle", prose(rng, 90, 400)), ("short", "w1 w2 w3 w4 w5")]
+    notices = [(label, lowered(text)) for label, text in notices]
+    texts = [notices[0][1], "x " * 777 + notices[0][1] + " y" * 900, "x " * 490 + notices[1][1], None, ""]
+    for _ in range(40):
+        own = rng.choice(notices)[1].split()
+        kept = [w for w in own if rng.random() < rng.choice([0.7, 0.8, 0.95])]
+        texts.append(" ".join(["z"] * rng.randrange(700) + rng.sample(kept, len(kept)) + ["z"] * rng.randrange(700)))
+    found = {r.doc_id: r.labels for r in licenses.license_notices(frame(spark, enumerate(texts)), phrases=(), notices=notices).collect()}
+    for i, text in enumerate(texts):
+        own = (text or "").split()
+        blocks = [set(own[at:at + 1000]) for at in range(0, len(own), 500)]
+        expected = {label for label, notice in notices for b in blocks if 5 * len(b & set(notice.split())) >= 4 * len(set(notice.split()))}
+        assert found[i] == ",".join(sorted(expected))
+    assert found[0] == found[1] == "long" and found[2] == "middle" and len(set(found.values())) > 3
+
+
 def plain_secrets(text):
     """The three plain kinds by scanning the whole text."""
     out = []

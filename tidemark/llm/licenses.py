@@ -30,7 +30,7 @@ NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "released under the mit license"),
 )
-#: Blocks start every STRIDE words and are twice as long, so any shorter notice lies whole in one.
+#: Blocks start every so many words, or as many as the longest template has, and are twice as long, so any notice lies whole in one.
 STRIDE = 32
 
 
@@ -62,6 +62,7 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words(F.col("text")).alias("words"))
     templates = [(label, text.split(), True) for label, text in phrases]
     templates += [(label, text.split(), False) for label, text in notices]
+    stride = max([STRIDE, *(len(ws) for _, ws, _ in templates)])
     order = word_order(texts, sorted({w for _, ws, _ in templates for w in ws}))
     rank = {w: i for i, w in enumerate(order)}
     index, prefixes = [], set()
@@ -77,9 +78,9 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold
     index = docs.sparkSession.range(1).select(F.inline(F.array(*index)))
 
     rare = _literals(sorted(prefixes, key=rank.get))
-    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRIDE))
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(stride))
     blocks = F.when(F.size(F.array_intersect(rare, F.col("words"))) > 0, F.filter(
-        F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, 2 * STRIDE).alias("block"))),
+        F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("words", at + 1, 2 * stride).alias("block"))),
         lambda b: F.size(F.array_intersect(rare, b["block"])) > 0))
     # One row of each text without a block stands for texts with no notice.
     blocks = F.concat(F.expr("array(named_struct('at', -1, 'block', cast(array() as array<string>)))"),
@@ -91,7 +92,7 @@ def license_notices(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold
              .join(F.broadcast(index), "token", "left")
              .where("b.at < 0 or (need <= size(own) and need <= least(left, size(own) - pos))"))
     share = F.size(F.array_intersect("tokens", F.col("own"))) / F.size("tokens")
-    places = F.expr(f"""transform(filter(sequence(0, least({STRIDE}, size(b.block)) - 1),
+    places = F.expr(f"""transform(filter(sequence(0, least({stride}, size(b.block)) - 1),
         i -> size(phrase) > 0 and slice(b.block, i + 1, size(phrase)) = phrase), i -> b.at + i)""")
     kept = (found.withColumn("share", share)
             .withColumn("places", F.when(F.col("b.at") >= 0, places))
