@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from tidemark.llm import decontaminate, jaccard, licenses, secret_scan, toxicity
+from tidemark.llm.hashing import shingles, word_hashes
 from tidemark.llm.secret_scan import _checksum
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -124,6 +125,31 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, chunk):
 
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.shingle_components(frame(spark, [])).count() == 0
+    assert jaccard.keep_one_of_each(frame(spark, [])).count() == 0
+
+
+def test_one_of_each_repeated_row_stays(spark):
+    text = prose(random.Random(1), 50)
+    docs = [(4, text), (4, text), (5, text), (6, ""), (6, ""), (7, None), (None, text), (None, "a b"), (None, "a b")]
+    kept = sorted((tuple(r)[:2] for r in jaccard.keep_one_of_each(frame(spark, docs)).collect()), key=repr)
+    assert kept == sorted([(4, text), (6, ""), (7, None), (None, text), (None, "a b"), (None, "a b")], key=repr)
+
+
+def test_passages_shared_by_many_do_not_join_their_texts(spark):
+    rng = random.Random(5)
+    shared = prose(rng, 60)
+    docs = [(i, f"{prose(rng, 40, 10_000)} {shared} {prose(rng, 40, 10_000)}") for i in range(300)]
+    common = jaccard.commonness(frame(spark, docs), 4)
+    held = [set(jaccard.rare_shingles(shingles(t, 4), common, Fraction(85, 100)).tolist()) for _, t in docs]
+    assert not set.intersection(*held) and sum(map(len, held)) == len(set().union(*held))
+
+
+def test_words_hash_alike_wherever_they_stand():
+    words = ["w" * 200_000, "Ab", "é" * 40_000, *prose(random.Random(2), 60_000).split()]
+    alone = [word_hashes(w)[0] for w in words[:2000]]
+    assert word_hashes(" \n".join(words))[:2000].tolist() == alone
+    assert word_hashes(" ".join(reversed(words)))[::-1][:2000].tolist() == alone
+    assert len(word_hashes(None)) == len(word_hashes("\t")) == 0
 
 
 def test_license_notices(spark):

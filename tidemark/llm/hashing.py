@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 _ODD = 0x9E3779B97F4A7C15
-_INVERSE = pow(_ODD, -1, 1 << 64)
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+#: Bytes hashed at a time, so that long texts need no more memory than short ones.
+_BLOCK = 1 << 16
+_POWERS, _INVERSES = (np.cumprod(np.append(np.ones(1, np.uint64), np.full(_BLOCK - 1, base, np.uint64)))
+                      for base in (_ODD, pow(_ODD, -1, 1 << 64)))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -17,25 +18,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _grow(n: int) -> None:
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = 1 << n.bit_length()
-        _powers, _inverses = (np.cumprod(np.append(np.ones(1, np.uint64), np.full(size - 1, base, np.uint64)))
-                              for base in (_ODD, _INVERSE))
-
-
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash for each word between ASCII white space, A-Z taken as a-z."""
     data = np.frombuffer((text or "").encode().lower(), np.uint8)
-    if not len(data):
-        return np.zeros(0, np.uint64)
-    _grow(len(data) + 1)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13)), [True]])))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64),
-                           np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * _powers[:len(data)])])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts])
+    total = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(data), _BLOCK):
+        block = data[at:at + _BLOCK]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(block.astype(np.uint64) + np.uint64(1)) * _POWERS[:len(block)])])
+        low, high = np.searchsorted(ends, at, "right"), np.searchsorted(starts, at + len(block))
+        first, last = np.maximum(starts[low:high] - at, 0), np.minimum(ends[low:high] - at, len(block))
+        found = (sums[last] - sums[first]) * _INVERSES[first]
+        if len(found) and starts[low] < at:  # a word that began in an earlier block
+            found[:1] *= np.uint64(pow(_ODD, int(at - starts[low]), 1 << 64))
+        total[low:high] += found
+    return mix(total)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:

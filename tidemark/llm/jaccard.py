@@ -1,12 +1,10 @@
 """Link documents whose word shingles overlap, exactly and without listing all pairs.
 
 1. Documents with equal shingle sets form one node.
-2. The hash range is cut into more parts than two similar sets can differ in, so similar
-   sets agree on a whole part. Nodes that agree on one are connected to the first of them;
-   the connected groups hold every similar pair.
-3. Passages that many texts share can join thousands of unlike ones. Such a group is split
-   by the rarest shingles of its sets, of which similar sets share at least one.
-4. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
+2. Shingles are counted in buckets, which orders them from rare to common. Similar sets share
+   one or more of their rarest shingles (a prefix filter), so the groups that these connect hold
+   every similar pair. Passages that many texts share are common and connect few.
+3. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
    short ones are merged to count occurrences, and the long ones are probed only for
    documents that can still reach the required overlap.
 """
@@ -26,9 +24,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components, stored
 from tidemark.llm.hashing import mix, shingles
 
-#: Documents of a group that one task compares with as many others; larger groups are split by rare shingles, and
-#: what is larger still is dealt out in pairs of chunks.
+#: Documents of a group that one task compares with as many others; larger groups are dealt out in pairs of chunks.
 CHUNK = 3000
+#: Shingles are counted in 2 to the power of so many buckets: a table of 2 MB for a corpus of any size.
+BUCKET_BITS = 20
 #: One in so many of the lists that an overlap needs, the longest, are probed instead of merged.
 LONG_SHARE = 4
 
@@ -38,29 +37,18 @@ def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
-def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Hashes of parts of a sorted set; sets at least ``threshold`` similar share one or more.
+def buckets(own: np.ndarray) -> np.ndarray:
+    """The bucket in which each shingle is counted."""
+    return (own >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
-    Sizes fall in bands that grow by 1 / threshold, so similar sets lie in one band or
-    neighbouring ones, and a set is cut for its own band and the next. Sets of a band up to
-    ``top`` differ in at most ``most`` elements, and each can spoil one part. There are more parts
-    to spare than a set usually has empty ones, so empty parts, which say little, only
-    count for the few sets that have more.
+
+def rare_shingles(own: np.ndarray, common: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The rarest shingles of a sorted set; sets at least ``threshold`` similar share one or more.
+
+    ``common`` tells how common each bucket is. Any numbers give right results, as long as all sets use the same.
     """
-    band = math.ceil(math.log(len(own)) / -math.log(threshold) - 1e-9)
-    out = []
-    for b in (band, band + 1):
-        top = math.floor(float(1 / threshold) ** b + 1e-6)
-        most = math.floor((1 - threshold) / (1 + threshold) * 2 * top)
-        spare = min(3 + most // 25, most)
-        parts = most + 1 + spare
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // max(parts, 2))
-        cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
-        found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
-        full = np.diff(cuts) > 0
-        out.append(found if parts - full.sum() > spare else found[full])
-    return np.concatenate(out)
+    order = np.argsort(common[buckets(own)], kind="stable")
+    return own[order[:len(own) - math.ceil(threshold * len(own)) + 1]]
 
 
 def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
@@ -105,70 +93,44 @@ def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int
     return links
 
 
+def commonness(docs: DataFrame, size: int) -> np.ndarray:
+    """How many texts hold the shingles of each bucket, on a logarithmic scale."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                sets = [shingles(t, size) for t in batch.column("text").slice(at, 500).to_pylist()]
+                total += np.bincount(buckets(np.concatenate(sets)), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
+
+    found = (docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket")
+             .agg((64 * F.log2(F.sum("n"))).cast("smallint").alias("level")).toArrow())
+    common = np.zeros(1 << BUCKET_BITS, np.uint16)
+    common[found.column("bucket").to_numpy()] = found.column("level").to_numpy()
+    return common
+
+
 def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fraction(85, 100)) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, and ``component_id``.
 
     Two documents link when their sets of ``size``-word shingles have a Jaccard similarity
     of ``threshold`` or more; ``component_id`` is the smallest ``doc_id`` reachable by links. A text
     of fewer words is one shingle; documents without words are linked with nothing. Repeated
-    rows have equal sets and so one component.
+    rows have equal sets and so one component. Rows without ``doc_id`` link only with equal sets.
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    common = commonness(docs, size)
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Only the name and size of a set are kept, not the sets of a whole batch.
-            named = [(len(s), set_id(s) if len(s) else None) for t in batch.column("text").to_pylist() for s in [shingles(t, size)]]
+            # Only the name, the size and the rarest shingles of a set are kept, not the sets of a whole batch.
+            named = [(len(s), set_id(s) if len(s) else None, rare_shingles(s, common, threshold).view(np.int64))
+                     for t in batch.column("text") for s in [shingles(t.as_py(), size)]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _ in named], pa.int64()),
-                 pa.array([name for _, name in named], pa.int64())], ["doc_id", "n_shingles", "node"])
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for at in range(0, len(texts), 500):
-                sets = [s for t in texts[at:at + 500] if len(s := shingles(t, size))]
-                found = [part_hashes(s, threshold) for s in sets]
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)),
-                         pa.array(np.repeat([set_id(s) for s in sets], [len(f) for f in found]))], ["part", "node"])
-
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Edges from each node to the first with the same part; rows come sorted."""
-        part = first = None
-        for batch in batches:
-            p, n = batch.column("part").to_numpy(), batch.column("node").to_numpy()
-            new = np.concatenate([[part is None or p[0] != part], p[1:] != p[:-1]])
-            heads = np.where(new, np.arange(len(p)), -1)
-            heads = np.maximum.accumulate(heads)
-            head = np.where(heads < 0, first if first is not None else 0, n[heads])
-            part, first = p[-1], head[-1]
-            edges = np.unique(np.stack([head[head != n], n[head != n]], 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for at in range(0, len(texts), 500):
-                if sets := [s for t in texts[at:at + 500] if len(s := shingles(t, size))]:
-                    lengths = [len(s) for s in sets]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat([set_id(s) for s in sets], lengths)),
-                         pa.array(np.repeat(lengths, lengths).astype(np.int32))], ["part", "node", "size"])
-
-    def connected(parts: DataFrame) -> DataFrame:
-        return connected_components(parts.repartition("part").sortWithinPartitions("part", "node").mapInArrow(stars, "a long, b long"))
-
-    def split(texts: DataFrame) -> DataFrame:
-        """Groups of nodes that share one of their rarest shingles; shingles of one text connect nothing."""
-        own = texts.mapInArrow(tokens, "part long, node long, size int")
-        common = stored(own.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"), "common")
-        most = f"size - ceil(size * {threshold.numerator}L / {threshold.denominator}) + 1"
-        rare = (own.join(common, "part").groupBy("node", "size").agg(F.array_sort(F.collect_set(F.struct("n", "part"))).alias("shared"))
-                .select("node", F.explode(F.expr(f"slice(shared, 1, cast(greatest(0, {most} - (size - size(shared))) as int))")).alias("s")))
-        return connected(rare.select("s.part", "node"))
+                [batch.column("doc_id"), pa.array([n for n, _, _ in named], pa.int64()), pa.array([name for _, name, _ in named], pa.int64()),
+                 pa.array([rare for _, _, rare in named], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "rare"])
 
     def search(table):
         sets = {set_id(s): s for t in table.column("text").to_pylist() if len(s := shingles(t, size))}
@@ -177,15 +139,14 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
         return pa.table({"a": pa.array([names[i] for i, _ in links], pa.int64()),
                          "b": pa.array([names[j] for _, j in links], pa.int64())})
 
-    own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long"), "nodes")
-    groups = connected(docs.mapInArrow(parts, "part long, node long"))
-    one = own.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    large = stored(groups.groupBy("component").count().where(F.col("count") > CHUNK).select("component"), "large")
-    if not large.isEmpty():
-        texts = docs.join(one.join(groups.join(large, "component", "left_semi"), "node").select("doc_id"), "doc_id", "left_semi")
-        groups = groups.join(large, "component", "left_anti").select("node", "component").union(split(texts).select("node", "component"))
+    own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long, rare array<long>"), "nodes")
+    texts = stored(own.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "texts")
+    # The rare shingles of one text of each node; those of a single node connect nothing.
+    rare = own.join(texts, ["node", "doc_id"]).select("node", F.explode("rare").alias("shingle"))
+    first = (rare.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").select("shingle", "a"))
+    groups = connected_components(rare.join(first, "shingle").select("a", F.col("node").alias("b")))
     # One text of each node, with its group; a group of several chunks is searched in all pairs of them.
-    one = one.join(groups, "node")
+    one = texts.join(groups, "node")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = (one.join(sizes, "component")
              .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
@@ -194,15 +155,20 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
     links = (docs.join(dealt, "doc_id").groupBy("component", "low", "high")
              .applyInArrow(search, "a long, b long"))
     linked = connected_components(links)
-    of_node = own.where("node is not null").join(linked, "node", "left").withColumn("root", F.coalesce("component", "node"))
-    least = of_node.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    roots = linked.select("node", F.col("component").alias("root"))
-    return (own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .join(least, "root", "left")
+    least = linked.join(texts, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = texts.join(linked.join(least, "component"), "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return (own.join(least, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 4, threshold: Fraction = Fraction(85, 100)) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group of similar documents; rows without words stay."""
-    found = shingle_components(docs, size, threshold).where("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(found.doc_id), "left_semi")
+    """The row with the smallest ``doc_id`` of each group of similar documents.
+
+    Rows without words or without ``doc_id`` stay. Of rows that repeat a ``doc_id`` and its text, one stays.
+    """
+    found = shingle_components(docs, size, threshold).where("doc_id = component_id or doc_id is null")
+    found = stored(found.groupBy(F.col("doc_id").alias("kept")).agg(F.count("*").alias("n")), "kept")
+    same = docs.doc_id.eqNullSafe(F.col("kept"))
+    again = found.where("n > 1 and kept is not null")
+    return (docs.join(found.where("n = 1 or kept is null"), same, "left_semi")
+            .union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])))
