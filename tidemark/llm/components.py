@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round, nodes take the smallest label around them and then that label's own label,
     so that the distance covered doubles. Edges may repeat; an empty table has no nodes.
     """
-    both = stored(edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a")).distinct(), "edges")
+    both = stored(edges.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))").distinct(), "edges")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "labels")
     while True:
         around = (both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("near")))

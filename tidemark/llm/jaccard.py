@@ -2,8 +2,9 @@
 
 1. Documents with equal shingle sets form one node.
 2. Shingles are counted in buckets, which orders them from rare to common. Similar sets share
-   one or more of their rarest shingles (a prefix filter), so the groups that these connect hold
-   every similar pair. Passages that many texts share are common and connect few.
+   one or more of their rarest shingles (a prefix filter), and their sizes lie in one band or
+   neighbouring ones. So the groups that rare shingles connect within two bands hold every
+   similar pair. Passages that many texts share are common and connect few.
 3. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
    short ones are merged to count occurrences, and the long ones are probed only for
    documents that can still reach the required overlap.
@@ -141,12 +142,16 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
 
     own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long, rare array<long>"), "nodes")
     texts = stored(own.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "texts")
-    # The rare shingles of one text of each node; those of a single node connect nothing.
-    rare = own.join(texts, ["node", "doc_id"]).select("node", F.explode("rare").alias("shingle"))
-    first = (rare.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a <> last").select("shingle", "a"))
-    groups = connected_components(rare.join(first, "shingle").select("a", F.col("node").alias("b")))
-    # One text of each node, with its group; a group of several chunks is searched in all pairs of them.
-    one = texts.join(groups, "node")
+    # One text of each node takes part, under a name of its own (``text_in``) in each of its two bands of sizes.
+    band = F.ceil(F.log("n_shingles") / -math.log(threshold) - 1e-9)
+    banded = (own.join(texts, ["node", "doc_id"]).withColumn("band", F.explode(F.array(band, band + 1)))
+              .withColumn("text_in", F.xxhash64("node", "band")))
+    rare = banded.select("text_in", "band", F.explode("rare").alias("shingle")).select("text_in", F.xxhash64("shingle", "band").alias("key"))
+    # Shingles of a single text connect nothing.
+    first = rare.groupBy("key").agg(F.min("text_in").alias("a"), F.max("text_in").alias("last")).where("a <> last").select("key", "a")
+    groups = connected_components(rare.join(first, "key").select("a", F.col("text_in").alias("b")))
+    # A group of several chunks is searched in all pairs of them.
+    one = banded.select("node", "doc_id", "text_in").join(groups.withColumnRenamed("node", "text_in"), "text_in")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     dealt = (one.join(sizes, "component")
              .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
