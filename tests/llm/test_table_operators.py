@@ -1,6 +1,7 @@
 """Vectors, pages, archives, mixes and samples, on rows made up for the tests."""
 
 import hashlib
+import itertools
 import math
 import random
 
@@ -158,3 +159,38 @@ def test_resampling_weighs_every_word(spark):
         grams = resampling._buckets(r.text)
         expected = sum(math.log(wanted[g] / wanted.sum()) - math.log(raw[g] / raw.sum()) for g in grams)
         assert abs(r.log_weight - expected) < 1e-6
+
+
+def test_page_text_of_ordinary_pages():
+    """Pages made up for the test: names on the whole page, links within the article, comments after it, deep nesting."""
+    model = page_text.fit_model()
+    part = "<p>" + "The article says a good many words about one thing and then some more. " * 3 + "</p>"
+
+    def lines(html):
+        blocks = page_text.page_blocks(html)
+        return sum(page_text.decode([page_text._features(b) for b in blocks], model))
+
+    assert lines(f"<body class='has-sidebar sticky-header'><article>{part * 3}</article></body>") == 3
+    assert lines(f"<article>{part}<ul><li><a href=x>First source</a><li><a href=x>Second source</a></ul>{part}</article>") == 4
+    assert lines(f"<article>{part * 2}</article><div id=disqus_thread><p>I liked this a lot.</p><p>Me too, thanks.</p></div>") == 2
+    assert [b[0] for b in page_text.page_blocks("<div>" * 20_000 + "deep")] == ["deep"]
+
+
+def test_decoding_finds_the_best_of_all_label_sequences():
+    rng = np.random.default_rng(6)
+    unary, step = {f: rng.normal(size=2) for f in "abcdef"}, rng.normal(size=(2, 2))
+    for n in range(9):
+        page = [list(rng.choice(list("abcdefg"), 3)) for _ in range(n)]
+
+        def score(labels, page=page):
+            own = sum(unary[f][k] for fs, k in zip(page, labels, strict=True) for f in fs if f in unary)
+            return own + sum(step[a, b] for a, b in itertools.pairwise(labels))
+
+        assert page_text.decode(page, (unary, step)) == list(max(itertools.product((0, 1), repeat=n), key=score))
+
+
+def test_archive_lengths_of_any_number_of_digits(spark, scratch):
+    record = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    with open(f"{scratch}/long.warc", "w", newline="") as file:
+        file.write(record.format("000000000005", "hello") + record.format("3", "abc"))
+    assert sorted(bytes(r.payload) for r in warc.read_warc(spark, f"{scratch}/long.warc").collect()) == [b"abc", b"hello"]

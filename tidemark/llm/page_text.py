@@ -31,8 +31,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.names, self.found, self.parts = [], [()], [], []
-        self.hidden = self.links = self.linked = 0
+        self.open, self.names, self.found, self.parts = [], [frozenset()], [], []
+        self.hidden = self.links = self.linked = self.paragraphs = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
@@ -51,13 +51,14 @@ class _Blocks(HTMLParser):
             self.names.pop()
             self.hidden -= last in _HIDDEN
             self.links -= last == "a"
+            self.paragraphs -= last == "p"
             if last == tag:
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
             self._end_block()
-            if "p" in self.open and tag not in ("html", "body"):
+            if self.paragraphs and tag not in ("html", "body"):
                 self._close("p")  # a paragraph ends where the next block starts
             if self.open and self.open[-1] in _CLOSES.get(tag, ()):
                 self._close(self.open[-1])
@@ -66,12 +67,14 @@ class _Blocks(HTMLParser):
         elif tag == "body":
             self.hidden = 0
         if tag not in _VOID:
-            names = [w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())]
+            # Names on the whole page say what it has, not what a block is.
+            names = [w for k, v in attrs if k in ("class", "id", "role") and v and tag not in ("html", "body") for w in _NAME.findall(v.lower())]
             self.open.append(tag)
-            around = self.names[-1]
-            self.names.append((*around, tag, *names) if tag in _BLOCKS or names else around)
+            around, own = self.names[-1], {tag, *names} if tag in _BLOCKS or names else set()
+            self.names.append(around if own <= around else around | own)  # deep pages share their sets
             self.hidden += tag in _HIDDEN
             self.links += tag == "a"
+            self.paragraphs += tag == "p"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -85,7 +88,7 @@ class _Blocks(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def page_blocks(html: str | None) -> list[tuple[str, int, str, tuple[str, ...]]]:
+def page_blocks(html: str | None) -> list[tuple[str, int, str, frozenset[str]]]:
     """Blocks of visible text in page order. NULL, empty and broken pages give what can be read."""
     parser = _Blocks()
     parser.feed(html or "")
@@ -94,7 +97,7 @@ def page_blocks(html: str | None) -> list[tuple[str, int, str, tuple[str, ...]]]
     return parser.found
 
 
-def _features(block: tuple[str, int, str, tuple[str, ...]]) -> list[str]:
+def _features(block: tuple[str, int, str, frozenset[str]]) -> list[str]:
     text, linked, tag, names = block
     words = text.count(" ") + 1
     return ["any", f"tag {tag}", *{f"in {n}" for n in names}, f"words {min(6, words.bit_length())}",
@@ -107,10 +110,11 @@ _ASIDES = {
     "nav": ["nav", "div class=menu", "div class='nav navbar'", "ul id=navigation", "div role=navigation", "div class=breadcrumb", "div class=pagination"],
     "header": ["header", "div id=header", "div class='site header'", "div class=masthead", "div role=banner"],
     "aside": ["aside", "div class=sidebar", "div id=sidebar", "div class='widget related'", "section class=related", "div class=recommended"],
-    "notice": ["div class='cookie notice'", "div id=consent", "div class=banner", "div class=alert", "section class=notice", "div class=popup", "div role=dialog"],
-    "ad": ["div class=ad", "div class=ads", "div class=advert", "div class='sponsored promo'", "div id=advertisement", "aside class=ad"],
+    "notice": ["div class='cookie notice'", "div id=consent", "div class=banner", "div class=alert", "section class=notice", "div class=popup", "div role=dialog", "div class=gdpr"],
+    "ad": ["div class=ad", "div class=ads", "div class=advert", "div class='sponsored promo'", "div id=advertisement", "aside class=ad", "div class=adsbygoogle"],
     "form": ["form", "form class=newsletter", "div class=subscribe", "form class=search", "form id=login"],
-    "comments": ["section class=comments", "div id=comments", "ol class=commentlist", "div class=comment", "ul class='replies discussion'"],
+    "comments": ["section class=comments", "div id=comments", "ol class=commentlist", "div class=comment", "ul class='replies discussion'",
+                 "div id=disqus_thread"],
     "footer": ["footer", "div id=footer", "div class='site footer'", "div class=copyright", "div role=contentinfo"],
 }
 _ARTICLES = ["article", "main", "div class=content", "div id=content", "div class='post entry'", "section class=article", "div class='article body'",
@@ -141,6 +145,8 @@ def labelled_pages(count: int, seed: int = 3) -> Iterator[list[tuple[list[str],
         for _ in range(rng.randint(1, 12)):
             words = text(*rng.choice([(1, 4), (10, 60), (40, 200)])) + rng.choice([".", ".", ".", "", " |"])
             story.append(wrap(rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "td", "div"]), words))
+            if rng.random() < 0.05:
+                story += [wrap("li", f"<a href=x>{text(1, 6)}</a>") for _ in range(rng.randint(1, 5))]
         marked = "\x01".join(["", *story]).replace("\x01<", "<").replace(">word", ">\x02word")
         inside = [aside(k) for k in ("ad", "aside", "form", "notice", "comments") if rng.random() < 0.15]
         for part in inside:

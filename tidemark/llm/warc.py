@@ -82,8 +82,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     size = len(_VERSION)
     end = F.instr("value", "\r\n\r\n")
     header = F.when(end > 0, F.substring("value", F.lit(1), end + 3))
-    length = F.regexp_extract("header", r"(?i)(?:^|\n)Content-Length: *(\d{1,9})\r", 1)
-    length = F.when(length != "", length).cast("int")
+    length = F.regexp_extract("header", r"(?i)(?:^|\n)Content-Length: *(\d+)\r", 1)
+    length = F.when(length != "", length).try_cast("long")
     order = Window.partitionBy("file").orderBy("split", "row")
     found = (lines.withColumn("header", header).withColumn("bytes", F.octet_length("value"))
              .select("file", "split", "row", "bytes", F.octet_length("header").alias("head"), length.alias("length")))
@@ -106,7 +106,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             .select("file", F.array_join("parts.value", _VERSION).alias("value")))
     return (records.withColumn("header", header).where("header is not null")
             .select("file", "header", F.substring(F.col("value").cast("binary"), F.octet_length("header") + 1,
-                                                  F.coalesce(length, F.lit(0))).alias("payload")))
+                                                  F.least(F.coalesce(length, F.lit(0)), F.octet_length("value")).cast("int")).alias("payload")))
 
 
 def page_records(records: DataFrame) -> DataFrame:
