@@ -2,14 +2,17 @@
 
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tidemark.llm import decontaminate, jaccard, licenses, secret_scan, toxicity
-from tidemark.llm.hashing import shingles, word_hashes
+from tidemark.llm.hashing import word_hashes
 from tidemark.llm.secret_scan import _checksum
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -101,7 +104,7 @@ def components(docs, size, threshold):
     return sorted((d, len(s), least[root(i)]) for i, ((d, _), s) in enumerate(zip(docs, sets, strict=True)))
 
 
-@pytest.mark.parametrize("chunk", [3000, 20])
+@pytest.mark.parametrize("chunk", [1_000_000, 1000, 1])
 def test_similar_documents_match_all_pairs(spark, monkeypatch, chunk):
     monkeypatch.setattr(jaccard, "CHUNK", chunk)
     rng = random.Random(8)
@@ -139,9 +142,23 @@ def test_passages_shared_by_many_do_not_join_their_texts(spark):
     rng = random.Random(5)
     shared = prose(rng, 60)
     docs = [(i, f"{prose(rng, 40, 10_000)} {shared} {prose(rng, 40, 10_000)}") for i in range(300)]
-    common = jaccard.commonness(frame(spark, docs), 4)
-    held = [set(jaccard.rare_shingles(shingles(t, 4), common, Fraction(85, 100)).tolist()) for _, t in docs]
-    assert not set.intersection(*held) and sum(map(len, held)) == len(set().union(*held))
+    groups = Counter(r.centre for r in jaccard.candidate_groups(frame(spark, docs), 4, Fraction(85, 100)).collect())
+    assert max(groups.values(), default=0) < len(docs) / 2
+    assert all(r.doc_id == r.component_id for r in jaccard.shingle_components(frame(spark, docs)).collect())
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 40, 300, 5000])
+def test_similar_sets_share_a_part(size):
+    rng = np.random.default_rng(size)
+    for threshold in (Fraction(85, 100), Fraction(80, 100)):
+        for _ in range(40):
+            own = rng.integers(0, 1 << 64, size, np.uint64)
+            lost = rng.integers(0, size - math.ceil(threshold * size) + 1)
+            # What is lost and what is new together stay within the threshold.
+            new = max(0, math.floor((size - lost) / threshold) - size)
+            other = np.concatenate([own[lost:], rng.integers(0, 1 << 64, new, np.uint64)])
+            found = [set(jaccard.part_hashes(np.sort(s), threshold).tolist()) for s in (own, other)]
+            assert found[0] & found[1]
 
 
 def test_words_hash_alike_wherever_they_stand():

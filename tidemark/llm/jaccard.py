@@ -1,13 +1,16 @@
 """Link documents whose word shingles overlap, exactly and without listing all pairs.
 
 1. Documents with equal shingle sets form one node.
-2. Shingles are counted in buckets, which orders them from rare to common. Similar sets share
-   one or more of their rarest shingles (a prefix filter), and their sizes lie in one band or
-   neighbouring ones. So the groups that rare shingles connect within two bands hold every
-   similar pair. Passages that many texts share are common and connect few.
+2. The hash range is cut into more parts than two similar sets can differ in, so similar sets
+   agree on a whole part. Of the nodes that agree on a part, the first is its centre. A centre and
+   all nodes that share a part with it form a group, so every similar pair lies in some group.
+   Texts that share a passage with the same text are not drawn into one another's groups.
 3. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
    short ones are merged to count occurrences, and the long ones are probed only for
    documents that can still reach the required overlap.
+4. A group too large for one task is cut into chunks that all hold its centre. Only nodes that
+   this leaves unconnected with the centre are compared with the other chunks, so that large
+   groups of copies take work in proportion to their size.
 """
 
 from __future__ import annotations
@@ -19,16 +22,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, stored
 from tidemark.llm.hashing import mix, shingles
 
-#: Documents of a group that one task compares with as many others; larger groups are dealt out in pairs of chunks.
-CHUNK = 3000
-#: Shingles are counted in 2 to the power of so many buckets: a table of 2 MB for a corpus of any size.
-BUCKET_BITS = 20
+#: Shingles that one task searches at a time; larger groups are cut into chunks.
+CHUNK = 1_000_000
 #: One in so many of the lists that an overlap needs, the longest, are probed instead of merged.
 LONG_SHARE = 4
 
@@ -38,18 +39,29 @@ def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
-def buckets(own: np.ndarray) -> np.ndarray:
-    """The bucket in which each shingle is counted."""
-    return (own >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Hashes of parts of a sorted set; sets at least ``threshold`` similar share one or more.
 
-
-def rare_shingles(own: np.ndarray, common: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The rarest shingles of a sorted set; sets at least ``threshold`` similar share one or more.
-
-    ``common`` tells how common each bucket is. Any numbers give right results, as long as all sets use the same.
+    Sizes fall in bands that grow by 1 / threshold, so similar sets lie in one band or
+    neighbouring ones, and a set is cut for its own band and the next. Sets of a band up to
+    ``top`` differ in at most ``most`` elements, and each can spoil one part. There are more parts
+    to spare than a set usually has empty ones, so empty parts, which say little, only
+    count for the few sets that have more.
     """
-    order = np.argsort(common[buckets(own)], kind="stable")
-    return own[order[:len(own) - math.ceil(threshold * len(own)) + 1]]
+    band = math.ceil(math.log(len(own)) / -math.log(threshold) - 1e-9)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
+    out = []
+    for b in (band, band + 1):
+        top = math.floor(float(1 / threshold) ** b + 1e-6)
+        most = math.floor((1 - threshold) / (1 + threshold) * 2 * top)
+        spare = min(3 + most // 25, most)
+        parts = most + 1 + spare
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // max(parts, 2))
+        cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
+        found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
+        full = np.diff(cuts) > 0
+        out.append(found if parts - full.sum() > spare else found[full])
+    return np.concatenate(out)
 
 
 def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
@@ -94,22 +106,88 @@ def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int
     return links
 
 
-def commonness(docs: DataFrame, size: int) -> np.ndarray:
-    """How many texts hold the shingles of each bucket, on a logarithmic scale."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
+def candidate_groups(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Groups (``centre``, ``node``) that hold every two similar nodes of ``docs`` at least once.
+
+    A node may be in several groups; a node that shares a part with no other is in none.
+    """
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()  # copies of a text within a task have the same parts
         for batch in batches:
             for at in range(0, len(batch), 500):
-                sets = [shingles(t, size) for t in batch.column("text").slice(at, 500).to_pylist()]
-                total += np.bincount(buckets(np.concatenate(sets)), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
+                names, found = [], []
+                for text in batch.column("text").slice(at, 500):
+                    own = shingles(text.as_py(), size)
+                    if len(own) and (name := set_id(own)) not in sent:
+                        sent.add(name)
+                        names.append(name)
+                        found.append(part_hashes(own, threshold))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
+                                                      pa.array(np.repeat(names, [len(f) for f in found]))], ["part", "node"])
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each node with the first one of the same part, and that one with itself; rows come sorted."""
+        part = first = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            p, n = batch.column("part").to_numpy(), batch.column("node").to_numpy()
+            new = np.concatenate([[p[0] != part], p[1:] != p[:-1]])
+            if not new[0]:
+                n, new = np.concatenate([[first], n]), np.concatenate([[True, False], new[1:]])
+            centre = n[np.maximum.accumulate(np.where(new, np.arange(len(n)), 0))]
+            part, first = p[-1], centre[-1]
+            found = np.stack([centre, n], 1)[centre != n]
+            found = np.unique(np.concatenate([found, found[:, [0, 0]]]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["centre", "node"])
+
+    return (docs.select("text").mapInArrow(parts, "part long, node long").repartition("part").sortWithinPartitions("part", "node")
+            .mapInArrow(stars, "centre long, node long").distinct())
+
+
+def group_links(docs: DataFrame, texts: DataFrame, groups: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar nodes of each group.
+
+    ``texts`` names a document (``doc_id``) and the set size (``n_shingles``) of each node.
+    """
+    def search(table: pa.Table) -> pa.Table:
+        sets = {set_id(s): s for t in table.column("text") if len(s := shingles(t.as_py(), size))}
+        names = sorted(sets)
+        links = similar_links([sets[n] for n in names], threshold) if len(names) > 1 else []
+        return pa.table({"a": pa.array([names[i] for i, _ in links], pa.int64()),
+                         "b": pa.array([names[j] for _, j in links], pa.int64())})
 
-    found = (docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket")
-             .agg((64 * F.log2(F.sum("n"))).cast("smallint").alias("level")).toArrow())
-    common = np.zeros(1 << BUCKET_BITS, np.uint16)
-    common[found.column("bucket").to_numpy()] = found.column("level").to_numpy()
-    return common
+    def searched(dealt: DataFrame) -> DataFrame:
+        """``dealt`` names the documents of each (``centre``, ``low``, ``high``), which one task takes."""
+        found = docs.join(dealt.select("doc_id", "centre", "low", "high"), "doc_id").groupBy("centre", "low", "high")
+        return stored(found.applyInArrow(search, "a long, b long"), "links")
+
+    def chunks(members: DataFrame, name: str) -> DataFrame:
+        count = F.least(F.count("*"), F.ceil(F.sum("n_shingles") / CHUNK))
+        return members.groupBy("centre").agg(count.alias(name))
+
+    def every(name: str) -> Column:
+        return F.explode(F.expr(f"sequence(0L, {name} - 1)"))
+
+    members = groups.join(texts, "node")
+    members = stored(members.join(chunks(members, "chunks"), "centre").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks")), "members")
+    own = F.when(F.col("node") == F.col("centre"), F.expr("sequence(0L, chunks - 1)")).otherwise(F.array("chunk"))
+    links = searched(members.withColumn("low", F.explode(own)).withColumn("high", F.lit(-1)))
+    large = members.where("chunks > 1")
+    if large.isEmpty():
+        return links
+    linked = connected_components(links)
+    centres = linked.select(F.col("node").alias("centre"), F.col("component").alias("home"))
+    apart = (large.join(linked, "node", "left").join(centres, "centre", "left")
+             .where("node <> centre and not coalesce(component = home, false)").drop("component", "home"))
+    apart = stored(apart.join(chunks(apart, "others"), "centre"), "apart")
+    # Each chunk of the nodes left apart meets each chunk of the whole group.
+    some = apart.withColumn("low", F.pmod(F.xxhash64("node"), "others")).withColumn("high", every("chunks"))
+    rest = (large.join(apart.select("centre", "others").distinct(), "centre")
+            .withColumn("low", every("others")).withColumn("high", F.col("chunk")))
+    taken = ["doc_id", "centre", "low", "high"]
+    return links.union(searched(some.select(taken).union(rest.select(taken)).distinct()))
 
 
 def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fraction(85, 100)) -> DataFrame:
@@ -122,48 +200,23 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    common = commonness(docs, size)
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Only the name, the size and the rarest shingles of a set are kept, not the sets of a whole batch.
-            named = [(len(s), set_id(s) if len(s) else None, rare_shingles(s, common, threshold).view(np.int64))
-                     for t in batch.column("text") for s in [shingles(t.as_py(), size)]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _, _ in named], pa.int64()), pa.array([name for _, name, _ in named], pa.int64()),
-                 pa.array([rare for _, _, rare in named], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "rare"])
-
-    def search(table):
-        sets = {set_id(s): s for t in table.column("text").to_pylist() if len(s := shingles(t, size))}
-        names = sorted(sets)
-        links = similar_links([sets[n] for n in names], threshold) if len(names) > 1 else []
-        return pa.table({"a": pa.array([names[i] for i, _ in links], pa.int64()),
-                         "b": pa.array([names[j] for _, j in links], pa.int64())})
-
-    own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long, rare array<long>"), "nodes")
-    texts = stored(own.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "texts")
-    # One text of each node takes part, under a name of its own (``text_in``) in each of its two bands of sizes.
-    band = F.ceil(F.log("n_shingles") / -math.log(threshold) - 1e-9)
-    banded = (own.join(texts, ["node", "doc_id"]).withColumn("band", F.explode(F.array(band, band + 1)))
-              .withColumn("text_in", F.xxhash64("node", "band")))
-    rare = banded.select("text_in", "band", F.explode("rare").alias("shingle")).select("text_in", F.xxhash64("shingle", "band").alias("key"))
-    # Shingles of a single text connect nothing.
-    first = rare.groupBy("key").agg(F.min("text_in").alias("a"), F.max("text_in").alias("last")).where("a <> last").select("key", "a")
-    groups = connected_components(rare.join(first, "key").select("a", F.col("text_in").alias("b")))
-    # A group of several chunks is searched in all pairs of them.
-    one = banded.select("node", "doc_id", "text_in").join(groups.withColumnRenamed("node", "text_in"), "text_in")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    dealt = (one.join(sizes, "component")
-             .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-             .withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)")))
-             .select("doc_id", "component", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")))
-    links = (docs.join(dealt, "doc_id").groupBy("component", "low", "high")
-             .applyInArrow(search, "a long, b long"))
-    linked = connected_components(links)
+            # Only the name and the size of a set are kept, not the sets of a whole batch.
+            named = [(len(s), set_id(s) if len(s) else None) for t in batch.column("text") for s in [shingles(t.as_py(), size)]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in named], pa.int64()),
+                                              pa.array([name for _, name in named], pa.int64())], ["doc_id", "n_shingles", "node"])
+
+    own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long"), "nodes")
+    texts = stored(own.where("node is not null").groupBy("node")
+                   .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "texts")
+    groups = stored(candidate_groups(docs, size, threshold), "groups")
+    linked = connected_components(group_links(docs, texts, groups, size, threshold))
     least = linked.join(texts, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    least = texts.join(linked.join(least, "component"), "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return (own.join(least, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    least = linked.join(least, "component").select("node", "component_id")
+    return (own.join(least, "node", "left").join(texts.select("node", F.col("doc_id").alias("first")), "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 4, threshold: Fraction = Fraction(85, 100)) -> DataFrame:
