@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from tidemark.llm import jobs, mixing, neighbours, page_text, resampling, warc
 
@@ -194,3 +195,15 @@ def test_archive_lengths_of_any_number_of_digits(spark, scratch):
     with open(f"{scratch}/long.warc", "w", newline="") as file:
         file.write(record.format("000000000005", "hello") + record.format("3", "abc"))
     assert sorted(bytes(r.payload) for r in warc.read_warc(spark, f"{scratch}/long.warc").collect()) == [b"abc", b"hello"]
+
+
+@pytest.mark.parametrize("element", ["aside", "div class=gdpr", "div class=adsbygoogle", "div id=disqus_thread", "div class=sidebar", "form"])
+@pytest.mark.parametrize("around", ["article", "div class=content", "main"])
+def test_other_parts_between_the_paragraphs_of_an_article_go(element, around):
+    line = "The river rose again in spring and the town moved its market."
+    model = page_text.fit_model()
+    for inner in ("<p>Read more about this here.</p>", "Buy these boots now."):
+        other = f"<{element}>{inner}</{element.split()[0]}>"
+        blocks = page_text.page_blocks(f"<{around}><h1>Market day</h1><p>{line}</p>{other}<p>{line}</p><ul><li><a href=x>The old map</a></ul><p>{line}</p>")
+        kept = page_text.decode([page_text._features(b) for b in blocks], model)
+        assert [b[0] for b, keep in zip(blocks, kept, strict=True) if keep] == ["Market day", line, line, "The old map", line]

@@ -148,7 +148,7 @@ def labelled_pages(count: int, seed: int = 3) -> Iterator[list[tuple[list[str],
             if rng.random() < 0.05:
                 story += [wrap("li", f"<a href=x>{text(1, 6)}</a>") for _ in range(rng.randint(1, 5))]
         marked = "\x01".join(["", *story]).replace("\x01<", "<").replace(">word", ">\x02word")
-        inside = [aside(k) for k in ("ad", "aside", "form", "notice", "comments") if rng.random() < 0.15]
+        inside = [aside(k) for k in ("ad", "aside", "form", "notice", "comments") if rng.random() < 0.4]
         for part in inside:
             at = marked.find("</p><", rng.randrange(len(marked)))
             marked = marked[:at + 4] + part + marked[at + 4:] if at > 0 else marked + part
@@ -160,7 +160,7 @@ def labelled_pages(count: int, seed: int = 3) -> Iterator[list[tuple[list[str],
 
 
 @lru_cache(maxsize=1)
-def fit_model(pages: int = 600, rounds: int = 80) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def fit_model(pages: int = 600, rounds: int = 160) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Weights per feature and label, and per pair of neighbouring labels, by maximum likelihood."""
     data = [p for p in labelled_pages(pages) if p]
     names = {f: i for i, f in enumerate(sorted({f for page in data for fs, _ in page for f in fs}))}
@@ -189,7 +189,7 @@ def fit_model(pages: int = 600, rounds: int = 80) -> tuple[dict[str, np.ndarray]
         joint = np.exp(ahead[:, :-1, :, None] + step + (score + back)[:, 1:, None, :] - total[:, None, None, None]) * both[..., None, None]
         off = (truth - likely).reshape(-1, 2)
         slope = np.concatenate([np.stack([np.bincount(cols, off[rows, k], len(names)) for k in (0, 1)], -1).ravel(), (pairs - joint.sum((0, 1))).ravel()])
-        slope = slope / len(data) - 1e-3 * weights
+        slope = slope / len(data) - 1e-4 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         weights += 0.2 * (mean / (1 - 0.9 ** turn)) / (np.sqrt(spread / (1 - 0.99 ** turn)) + 1e-8)
     return {f: weights[2 * i:2 * i + 2] for f, i in names.items()}, weights[-4:].reshape(2, 2)
