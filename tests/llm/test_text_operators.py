@@ -147,6 +147,23 @@ def test_passages_shared_by_many_do_not_join_their_texts(spark):
     assert all(r.doc_id == r.component_id for r in jaccard.shingle_components(frame(spark, docs)).collect())
 
 
+def test_texts_move_once_and_only_with_similar_ones(spark, monkeypatch):
+    rng = random.Random(6)
+    shared, copy = prose(rng, 60), prose(rng, 200, 10_000).split()
+    texts = [f"{prose(rng, 40, 10_000)} {shared} {prose(rng, 40, 10_000)}" for _ in range(60)]
+    texts += [" ".join([*copy[:9 * i], f"n{i}", *copy[9 * i:]]) for i in range(12)]
+    taken, search = [], jaccard.group_links
+
+    def watched(docs, nodes, groups, *rest):
+        taken.extend(r.doc_id for r in groups.join(nodes, "node").collect())
+        return search(docs, nodes, groups, *rest)
+
+    monkeypatch.setattr(jaccard, "group_links", watched)
+    found = {r.doc_id: r.component_id for r in jaccard.shingle_components(frame(spark, list(enumerate(texts)))).collect()}
+    assert found == {i: min(i, 60) for i in range(72)}
+    assert sorted(taken) == list(range(60, 72))
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 40, 300, 5000])
 def test_similar_sets_share_a_part(size):
     rng = np.random.default_rng(size)

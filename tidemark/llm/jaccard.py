@@ -5,10 +5,12 @@
    agree on a whole part. Of the nodes that agree on a part, the first is its centre. A centre and
    all nodes that share a part with it form a group, so every similar pair lies in some group.
    Texts that share a passage with the same text are not drawn into one another's groups.
-3. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
+3. Short sketches of the sets tell which nodes of a group can be similar at all. The others leave
+   it, and groups that overlap are joined, so that each text is sent to one task, or to none.
+4. Each group is searched by T-occurrence: the longest inverted lists are set aside, the
    short ones are merged to count occurrences, and the long ones are probed only for
    documents that can still reach the required overlap.
-4. A group too large for one task is cut into chunks that all hold its centre. Only nodes that
+5. A group too large for one task is cut into chunks that all hold its centre. Only nodes that
    this leaves unconnected with the centre are compared with the other chunks, so that large
    groups of copies take work in proportion to their size.
 """
@@ -30,6 +32,10 @@ from tidemark.llm.hashing import mix, shingles
 
 #: Shingles that one task searches at a time; larger groups are cut into chunks.
 CHUNK = 1_000_000
+#: Sketches in a chunk of a large group.
+SKETCHES = 5_000
+#: Names of documents that are sent to all tasks (some 100 MB), so that other texts need not move. More are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 #: One in so many of the lists that an overlap needs, the longest, are probed instead of merged.
 LONG_SHARE = 4
 
@@ -46,7 +52,7 @@ def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
     neighbouring ones, and a set is cut for its own band and the next. Sets of a band up to
     ``top`` differ in at most ``most`` elements, and each can spoil one part. There are more parts
     to spare than a set usually has empty ones, so empty parts, which say little, only
-    count for the few sets that have more.
+    count for the few sets that have more. Hashes have 40 bits, which move in less space: a chance hit costs little.
     """
     band = math.ceil(math.log(len(own)) / -math.log(threshold) - 1e-9)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
@@ -61,7 +67,37 @@ def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
         found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
         full = np.diff(cuts) > 0
         out.append(found if parts - full.sum() > spare else found[full])
-    return np.concatenate(out)
+    return np.concatenate(out) >> np.uint64(24)
+
+
+def sketch(own: np.ndarray) -> bytes:
+    """Whether the number of elements in each of many bins is odd, as bits.
+
+    Sets differ in at least as many elements as their sketches do in bits. There are two to four bins per element.
+    """
+    bins = 1 << max(6, (2 * len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def possible_groups(sizes: np.ndarray, sketches: list[bytes], threshold: Fraction) -> np.ndarray:
+    """For each set the first one that it may be connected to by similar sets; similar sets always have the same."""
+    # Bins of a longer sketch are folded: the parity of a sum is that of the parities.
+    width = min(map(len, sketches)) // 8
+    left = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
+    over, under = threshold.numerator, threshold.denominator
+    first, rest = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(rest):
+        start, todo = rest[0], [(sizes[rest[0]], left[0])]
+        rest, left = rest[1:], left[1:]
+        while todo and len(rest):
+            size, bits = todo.pop()
+            apart, other = np.bitwise_count(left ^ bits).sum(1, dtype=np.int64), sizes[rest]
+            near = (apart * (under + over) <= (under - over) * (size + other)) & (np.minimum(size, other) * under >= np.maximum(size, other) * over)
+            first[rest[near]] = start
+            todo += zip(other[near], left[near], strict=True)
+            rest, left = rest[~near], left[~near]
+    return first
 
 
 def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
@@ -123,8 +159,8 @@ def candidate_groups(docs: DataFrame, size: int, threshold: Fraction) -> DataFra
                         names.append(name)
                         found.append(part_hashes(own, threshold))
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                                      pa.array(np.repeat(names, [len(f) for f in found]))], ["part", "node"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, [len(f) for f in found])),
+                                                      pa.array(np.concatenate(found).view(np.int64))], ["node", "part"])
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each node with the first one of the same part, and that one with itself; rows come sorted."""
@@ -142,10 +178,38 @@ def candidate_groups(docs: DataFrame, size: int, threshold: Fraction) -> DataFra
             found = np.unique(np.concatenate([found, found[:, [0, 0]]]), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["centre", "node"])
 
-    return (docs.select("text").mapInArrow(parts, "part long, node long").repartition("part").sortWithinPartitions("part", "node")
+    return (docs.select("text").mapInArrow(parts, "node long, part long").repartition("part").sortWithinPartitions("part", "node")
             .mapInArrow(stars, "centre long, node long").distinct())
 
 
+def near_groups(groups: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """``groups`` without the nodes that are similar to no other of their group, each node in as few groups as possible.
+
+    Every two similar nodes of a group still share one. ``texts`` has the set size (``n_shingles``) and the ``sketch`` of each node.
+    The sketches of a large group are cut into chunks, and a task compares two of them.
+    """
+    def divided(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        names = table.column("node").to_numpy()
+        first = possible_groups(table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist(), threshold)
+        some = np.bincount(first, minlength=len(first))[first] > 1
+        return pa.table({"centre": names[first[some]], "node": names[some]})
+
+    sizes = texts.select("node", "n_shingles")
+    chunks = F.greatest(F.ceil(F.count("*") / SKETCHES), F.ceil(F.sum("n_shingles") / (8 * CHUNK)))
+    large = stored(groups.join(sizes, "node").groupBy("centre").agg(chunks.alias("chunks")).where("chunks > 1"), "large")
+    dealt = (groups.join(large, "centre", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+             .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks")).withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)")))
+             .select("centre", "node", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")))
+    parted = stored(dealt.join(texts.select("node", "n_shingles", "sketch"), "node").groupBy("centre", "low", "high")
+                    .applyInArrow(divided, "centre long, node long").distinct(), "parted")
+    joined = connected_components(parted.selectExpr("centre as a", "node as b")).select(F.col("component").alias("centre"), "node")
+    wide = stored(joined.join(sizes, "node").groupBy("centre").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > CHUNK), "wide")
+    # Joined groups that are too large for one task stay apart.
+    apart = parted.join(joined.join(wide, "centre", "left_semi").select("node"), "node", "left_semi").select("centre", "node")
+    return joined.join(wide, "centre", "left_anti").union(apart)
+
+
 def group_links(docs: DataFrame, texts: DataFrame, groups: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar nodes of each group.
 
@@ -160,7 +224,10 @@ def group_links(docs: DataFrame, texts: DataFrame, groups: DataFrame, size: int,
 
     def searched(dealt: DataFrame) -> DataFrame:
         """``dealt`` names the documents of each (``centre``, ``low``, ``high``), which one task takes."""
-        found = docs.join(dealt.select("doc_id", "centre", "low", "high"), "doc_id").groupBy("centre", "low", "high")
+        dealt = stored(dealt.select("doc_id", "centre", "low", "high"), "dealt")
+        if dealt.count() <= BROADCAST_ROWS:
+            dealt = F.broadcast(dealt)
+        found = docs.join(dealt, "doc_id").groupBy("centre", "low", "high")
         return stored(found.applyInArrow(search, "a long, b long"), "links")
 
     def chunks(members: DataFrame, name: str) -> DataFrame:
@@ -203,15 +270,17 @@ def shingle_components(docs: DataFrame, size: int = 4, threshold: Fraction = Fra
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Only the name and the size of a set are kept, not the sets of a whole batch.
-            named = [(len(s), set_id(s) if len(s) else None) for t in batch.column("text") for s in [shingles(t.as_py(), size)]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in named], pa.int64()),
-                                              pa.array([name for _, name in named], pa.int64())], ["doc_id", "n_shingles", "node"])
-
-    own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long"), "nodes")
+            # Only the name, the size and the sketch of a set are kept, not the sets of a whole batch.
+            named = [(len(s), set_id(s), sketch(s)) if len(s) else (0, None, None)
+                     for t in batch.column("text") for s in [shingles(t.as_py(), size)]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _, _ in named], pa.int64()),
+                                              pa.array([name for _, name, _ in named], pa.int64()),
+                                              pa.array([bits for _, _, bits in named], pa.binary())], ["doc_id", "n_shingles", "node", "sketch"])
+
+    own = stored(docs.mapInArrow(nodes, f"doc_id {kind}, n_shingles long, node long, sketch binary"), "nodes")
     texts = stored(own.where("node is not null").groupBy("node")
-                   .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "texts")
-    groups = stored(candidate_groups(docs, size, threshold), "groups")
+                   .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")), "texts")
+    groups = stored(near_groups(stored(candidate_groups(docs, size, threshold), "groups"), texts, threshold), "near")
     linked = connected_components(group_links(docs, texts, groups, size, threshold))
     least = linked.join(texts, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     least = linked.join(least, "component").select("node", "component_id")
