@@ -194,3 +194,15 @@ def test_segment_migration_agrees_with_direct_scoring(spark):
         assert got == want
         prev_total = snaps.where(F.col("snapshot") == F.lit(s.replace(month=s.month - 1))).count()
         assert sum(r.customers for r in moves if r.snapshot == s and r.from_segment is not None) == prev_total
+
+
+def test_snapshot_copies_are_dealt_before_they_are_combined(spark):
+    rows = [(1, 7, dt.date(2023, 3, 5), Decimal("10.00"), "completed"), (1, 7, dt.date(2023, 11, 20), Decimal("5.00"), "completed"),
+            (1, 7, dt.date(2023, 11, 20), Decimal("5.00"), "completed"), (None, 7, dt.date(2023, 12, 1), Decimal("1.00"), "completed"),
+            (2, 7, dt.date(2023, 12, 31), Decimal("2.00"), "completed"), (1, 8, dt.date(2023, 2, 1), Decimal("3.00"), "completed")]
+    snaps = rfm.rfm_snapshots(orders(spark, rows), dt.date(2024, 1, 1), dt.date(2024, 12, 1))
+    assert snaps.where("customer_id = 7").count() == 12
+    assert snaps.where("customer_id = 8").count() == 2
+    plan = snaps._jdf.queryExecution().optimizedPlan().toString()
+    copies = plan.index("Generate explode")
+    assert plan[plan.rindex("Aggregate", 0, copies):copies].count("RepartitionByExpression") == 1

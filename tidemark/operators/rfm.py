@@ -231,25 +231,29 @@ def rfm_snapshots(orders: DataFrame, first: dt.date, last: dt.date, days: int =
     """RFM segment of every customer at each month start from ``first`` to ``last``.
 
     A snapshot at month start ``s`` scores completed orders dated in
-    ``[s - days, s)`` against that snapshot's approximate quartiles. Orders are
-    first combined per (customer, order, day); each such row is then copied to
-    the month starts whose lookback holds it (about ``days`` / 30 copies), and
-    one aggregate per (snapshot, customer) gives recency, frequency and spend.
+    ``[s - days, s)`` against that snapshot's approximate quartiles. An order with
+    several dates counts from each date only for the snapshots that its earlier
+    dates do not reach, so no order ids are gathered per snapshot. Orders are
+    combined per customer and month, copied to the month starts whose lookback
+    holds them (about ``days`` / 30 copies) and dealt anew before they are
+    aggregated, so that the copies and not the orders set the size of a task.
     Quartiles are one sketch aggregate per snapshot and are joined back as a
     table with one row per snapshot (bounded by the number of months).
     """
-    done = orders.where(completed_orders(status) & F.col("customer_id").isNotNull())
-    per_order = done.groupBy("customer_id", "order_id", "order_date").agg(F.sum("order_amount").alias("_amt"))
     # Month starts s with order_date < s <= order_date + days, within [first, last].
     lo = F.greatest(F.add_months(F.trunc(F.col("order_date"), "month"), 1), F.lit(first))
     hi = F.least(F.trunc(F.date_add(F.col("order_date"), days), "month"), F.lit(last))
-    spread = per_order.where(lo <= hi).select(
-        "customer_id", "order_id", "order_date", "_amt",
-        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("snapshot"))
-    spread = spread.where(F.col("order_date") >= F.date_sub(F.col("snapshot"), days))
+    done = (orders.where(completed_orders(status) & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).where(lo <= hi)
+            .select("customer_id", "order_id", "order_date", "order_amount", lo.alias("_lo"), hi.alias("_hi")))
+    earlier = F.lag("_hi").over(Window.partitionBy("customer_id", "order_id").orderBy("order_date"))
+    monthly = done.withColumn("_new", F.greatest("_lo", F.add_months(earlier, 1))).groupBy("customer_id", "_lo", "_hi", "_new").agg(
+        F.max("order_date").alias("_last"), F.count("order_id").alias("_n"), F.sum("order_amount").alias("_amt"))
+    spread = monthly.select(
+        "customer_id", "_last", "_amt", "_n", "_new",
+        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("snapshot")).repartition("snapshot", "customer_id")
     base = spread.groupBy("snapshot", "customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("frequency"),
+        F.max("_last").alias("last_order_date"),
+        F.sum(F.when(F.col("snapshot") >= F.col("_new"), F.col("_n")).otherwise(0)).alias("frequency"),
         F.sum("_amt").alias("monetary"),
     ).withColumn("recency_days", F.datediff("snapshot", "last_order_date").cast("bigint"))
     q = list(QUARTILES)
