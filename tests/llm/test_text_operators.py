@@ -164,7 +164,22 @@ def test_texts_move_once_and_only_with_similar_ones(spark, monkeypatch):
     assert sorted(taken) == list(range(60, 72))
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 40, 300, 5000])
+def test_texts_with_nothing_in_common_are_in_no_group(spark):
+    rng = random.Random(7)
+    docs = [(i, " ".join(f"w{rng.random()}" for _ in range(rng.randrange(30, 900)))) for i in range(400)]
+    for threshold in (Fraction(80, 100), Fraction(85, 100)):
+        assert jaccard.candidate_groups(frame(spark, docs), 5, threshold).count() < 10
+
+
+def test_a_small_set_does_not_hide_how_large_ones_differ():
+    rng = np.random.default_rng(3)
+    one, other, small = (rng.integers(0, 1 << 64, n, np.uint64) for n in (4000, 4000, 50))
+    sets = [one, small, other, one[:3900]]
+    found = jaccard.possible_groups(np.array([len(s) for s in sets]), [jaccard.sketch(s) for s in sets], Fraction(80, 100))
+    assert found.tolist() == [0, 1, 2, 0]
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 40, 300, 800, 5000])
 def test_similar_sets_share_a_part(size):
     rng = np.random.default_rng(size)
     for threshold in (Fraction(85, 100), Fraction(80, 100)):

@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from tidemark.llm.hashing import mix, shingles
 
 #: Shingles that one task searches at a time; larger groups are cut into chunks.
 CHUNK = 1_000_000
+#: Parts that two large similar sets share on average, at least.
+LEFT = 50
 #: Sketches in a chunk of a large group.
 SKETCHES = 5_000
 #: Names of documents that are sent to all tasks (some 100 MB), so that other texts need not move. More are joined by a shuffle.
@@ -45,29 +49,49 @@ def set_id(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
+@lru_cache(maxsize=1000)
+def part_count(band: int, threshold: Fraction) -> tuple[int, int]:
+    """Into how many parts the hash range is cut for a band of set sizes, and how many of them similar sets may not share.
+
+    Sets of up to ``top`` elements differ in at most ``most``, and each spoils one part. So sets with more than ``most`` parts
+    that are not empty share one of these; there are enough parts that even the smallest sets of the band nearly always have as many.
+    In large sets many differences fall in the same part, so fewer and longer parts do: ``LEFT`` of them are untouched
+    on average, and the chance that none is, is about as small as that of equal hashes of different sets.
+    """
+    top = math.floor(float(1 / threshold) ** band + 1e-6)
+    most = math.floor((1 - threshold) / (1 + threshold) * 2 * top)
+    least = max(1, math.floor(top * threshold ** 2))
+
+    def by_chance(parts: int) -> bool:
+        return parts * math.exp(-most / parts) >= LEFT
+
+    def enough(parts: int) -> bool:
+        empty = (1 - 1 / parts) ** least
+        spread = math.sqrt(max(0, parts * empty * (1 - empty * (1 + least / parts))))
+        return by_chance(parts) or parts * (1 - empty) - 3 * spread >= most + 1
+
+    parts = 1 + bisect_left(range(1, 3 * most + 1), True, key=enough)
+    return parts, 0 if by_chance(parts) else most
+
+
 def part_hashes(own: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Hashes of parts of a sorted set; sets at least ``threshold`` similar share one or more.
 
     Sizes fall in bands that grow by 1 / threshold, so similar sets lie in one band or
-    neighbouring ones, and a set is cut for its own band and the next. Sets of a band up to
-    ``top`` differ in at most ``most`` elements, and each can spoil one part. There are more parts
-    to spare than a set usually has empty ones, so empty parts, which say little, only
-    count for the few sets that have more. Hashes have 40 bits, which move in less space: a chance hit costs little.
+    neighbouring ones, and a set is cut for its own band and the next. Empty parts, which say little, only
+    count for the few sets with too many of them. Hashes have 48 bits, which move in less space: a chance hit costs little.
     """
     band = math.ceil(math.log(len(own)) / -math.log(threshold) - 1e-9)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own))])
     out = []
     for b in (band, band + 1):
-        top = math.floor(float(1 / threshold) ** b + 1e-6)
-        most = math.floor((1 - threshold) / (1 + threshold) * 2 * top)
-        spare = min(3 + most // 25, most)
-        parts = most + 1 + spare
+        parts, most = part_count(b, threshold)
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // max(parts, 2))
         cuts = np.concatenate([[0], np.searchsorted(own, edges), [len(own)]])
         found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
         full = np.diff(cuts) > 0
-        out.append(found if parts - full.sum() > spare else found[full])
-    return np.concatenate(out) >> np.uint64(24)
+        out.append(found[full] if full.sum() > most else found)
+    return np.concatenate(out) >> np.uint64(16)
 
 
 def sketch(own: np.ndarray) -> bytes:
@@ -82,11 +106,21 @@ def sketch(own: np.ndarray) -> bytes:
 
 def possible_groups(sizes: np.ndarray, sketches: list[bytes], threshold: Fraction) -> np.ndarray:
     """For each set the first one that it may be connected to by similar sets; similar sets always have the same."""
+    over, under = threshold.numerator, threshold.denominator
+    first, order = np.arange(len(sizes)), np.argsort(sizes)
+    # No set on one side of a wide gap between sizes is similar to one on the other, and short sketches tell nothing about large sets.
+    gaps = np.flatnonzero(sizes[order[:-1]] * under < sizes[order[1:]] * over) + 1
+    for rest in map(np.sort, np.split(order, gaps)):
+        _connect(first, rest, sizes, [sketches[i] for i in rest], threshold)
+    return first
+
+
+def _connect(first: np.ndarray, rest: np.ndarray, sizes: np.ndarray, sketches: list[bytes], threshold: Fraction) -> None:
+    """Set ``first`` for the sets ``rest``, which have these ``sketches``."""
     # Bins of a longer sketch are folded: the parity of a sum is that of the parities.
     width = min(map(len, sketches)) // 8
     left = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
     over, under = threshold.numerator, threshold.denominator
-    first, rest = np.arange(len(sizes)), np.arange(len(sizes))
     while len(rest):
         start, todo = rest[0], [(sizes[rest[0]], left[0])]
         rest, left = rest[1:], left[1:]
@@ -97,7 +131,6 @@ def possible_groups(sizes: np.ndarray, sketches: list[bytes], threshold: Fractio
             first[rest[near]] = start
             todo += zip(other[near], left[near], strict=True)
             rest, left = rest[~near], left[~near]
-    return first
 
 
 def similar_links(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
