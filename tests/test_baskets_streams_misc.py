@@ -56,6 +56,49 @@ def test_pairs_equal_brute_force(spark):
     assert max(Counter(r["product"] for r in top).values()) <= 2
 
 
+def offer_tables(spark):
+    """Orders with repeated ids, other states and NULLs, and pairs whose few distinct scores tie often."""
+    rnd = random.Random(4)
+    codes = [f"SKU-{i:02d}" for i in range(24)]
+    orders = [(o, rnd.choice([None, 1, 2, *range(3, 30)]), rnd.choice(["completed", "completed", "cancelled", " completed", None])) for o in range(150)]
+    orders += orders[:20] + [(o, 7, "completed") for o in range(10)]
+    lines = [(rnd.randrange(160), rnd.choice([None, "never paired", *codes])) for _ in range(400)]
+    lines += lines[:50] + [(200, c) for c in codes[:12]]
+    orders.append((200, 99, "completed"))
+    pairs = [(a, b, rnd.randint(1, 4) / 4, rnd.randint(1, 4) / 4) for a, b in itertools.combinations(codes, 2) if rnd.random() < 0.6]
+    return (lines, orders, pairs), (
+        spark.createDataFrame(lines, "order_id bigint, product_code string"),
+        spark.createDataFrame(orders, "order_id bigint, customer_id bigint, order_status string"),
+        spark.createDataFrame(pairs, "product_a string, product_b string, confidence_a_b double, confidence_b_a double"))
+
+
+def test_customer_offers_equal_brute_force(spark):
+    (lines, orders, pairs), tables = offer_tables(spark)
+    owned = {}
+    for o, customer, status in orders:
+        if customer is not None and status == "completed":
+            owned.setdefault(customer, set()).update(c for i, c in lines if i == o and c is not None)
+    rules = [(a, b, ab) for a, b, ab, _ in pairs] + [(b, a, ba) for a, b, _, ba in pairs]
+    for top in (1, 5):
+        want = set()
+        for customer, mine in owned.items():
+            best = {}
+            for x, y, score in rules:
+                if x in mine and y not in mine:
+                    best[y] = min(best.get(y, (0, "~")), (-score, x))
+            for rank, (lost, y, x) in enumerate(sorted((lost, y, x) for y, (lost, x) in best.items())[:top], 1):
+                want.add((customer, rank, y, x, -lost))
+        got = [tuple(r) for r in basket.customer_offers(*tables, top).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_customer_offers_sort_no_joined_rows_and_drop_lines_before_they_move(spark):
+    _, tables = offer_tables(spark)
+    plan = basket.customer_offers(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "LeftAnti" not in plan
+    assert "LeftSemi, BuildRight" in plan
+
+
 def test_streaming_staging_survives_restart(spark, scratch):
     schema = ("transaction_id string, order_date date, channel string, customer_segment string, "
               "product_category string, amount bigint, ingested_at timestamp")

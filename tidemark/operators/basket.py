customer_product_offers: join only the rules that can reach a customer's list

Symptom: With many orders the job sorts and spills: every owned product was joined to all its partners, and the result was shuffled and sorted three times.
Evidence: On the order tables repeated 80 times (local[6], 5.4 GB heap), 13.9 million owned products became 105 million rows; 23,320 MB of memory and 2,832 MB on disk were spilled, 4,520 MB shuffled, 1,262 CPU seconds used.
Fix: Lines of products without a pair are dropped before they move, a partner too far down a list to be offered is not joined, and the best rule per offer is found by its number in a hash table, in the partition that already holds the customer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1898 -> 1216 s, shuffle 6.06 -> 1.21 GB, spill 1.26 -> 0.00 GB, read 4.14 -> 4.96 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 1040 -> 503 MB; at 6 GB of input CPU 11697 -> 7759 s, shuffle 37.67 -> 7.27 GB, spill 15.01 -> 3.38 GB, read 18.03 -> 30.50 GB, longest task 117 -> 144 s, peak JVM execution memory of a task 2382 -> 2349 MB; with hot keys, at 1 GB of input CPU 1852 -> 850 s, shuffle 7.88 -> 1.15 GB, spill 2.57 -> 0.00 GB, read 4.07 -> 4.85 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 1040 -> 487 MB.

@@ -93,19 +93,27 @@ def customer_offers(lines: DataFrame, orders: DataFrame, pairs: DataFrame, top:
     """The ``top`` products to offer each customer, with the owned product that speaks most for each.
 
     A customer owns what completed orders hold. A product pairs with an owned one as in ``pairs``; its score is the greatest
-    confidence over the owned products, ties going to the smaller code. A customer's products are first matched one by
-    one, so that many orders of one customer are combined before they meet the rules.
+    confidence over the owned products, ties going to the smaller code.
+
+    Pairs are few however many orders there are, as each needs its share of the baskets, so they are numbered and
+    broadcast. Lines of products without a pair are dropped before they move. All but ``top - 1`` of the partners that come
+    before an offer in an owned product's list must be owned too, so the rest of a long list is not joined.
     """
-    bought = orders.where((F.col("order_status") == "completed") & F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
-    owned = (lines.where(F.col("product_code").isNotNull()).select("order_id", "product_code").join(bought, "order_id")
-             .select("customer_id", "product_code").distinct())
     rules = pairs.select(F.col("product_a").alias("because_of"), F.col("product_b").alias("offer"), F.col("confidence_a_b").alias("score")).unionAll(
         pairs.select("product_b", "product_a", "confidence_b_a"))
-    # The greatest score with the smallest code: smaller scores and larger codes sort last.
-    offers = (owned.withColumnRenamed("product_code", "because_of").join(rules, "because_of")
-              .groupBy("customer_id", F.col("offer").alias("product_code"))
-              .agg(F.min(F.struct((-F.col("score")).alias("lost"), "because_of")).alias("best"))
-              .join(owned, ["customer_id", "product_code"], "left_anti"))
-    order = Window.partitionBy("customer_id").orderBy("best.lost", "product_code")
-    return (offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("customer_id", "rank", "product_code", "best.because_of", (-F.col("best.lost")).alias("score")))
+    # Rules by number are in the order of the offers: greatest score first, then smallest codes.
+    rules = rules.withColumn("rule", F.row_number().over(Window.orderBy(F.col("score").desc(), "offer", "because_of")))
+    partners = rules.select("because_of", "rule", F.min("rule").over(Window.partitionBy("offer")).alias("offer_no"),
+                            F.row_number().over(Window.partitionBy("because_of").orderBy("rule")).alias("place"))
+    # Each product also leads to itself, by rule 0, which takes owned products off the offers.
+    itself = rules.groupBy(F.col("offer").alias("because_of")).agg(F.lit(0).alias("rule"), F.min("rule").alias("offer_no"), F.lit(0).alias("place"))
+
+    bought = orders.where((F.col("order_status") == "completed") & F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
+    owned = (lines.select("order_id", F.col("product_code").alias("because_of")).join(F.broadcast(itself.select("because_of")), "because_of", "left_semi")
+             .join(bought, "order_id").select("customer_id", "because_of").distinct()
+             .withColumn("owned", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))))
+    offers = (owned.join(F.broadcast(partners.unionByName(itself)), "because_of").where(F.col("place") < F.col("owned") + top)
+              .groupBy("customer_id", "offer_no").agg(F.min("rule").alias("rule")).where("rule > 0"))
+    ranked = offers.select("customer_id", "rule", F.row_number().over(Window.partitionBy("customer_id").orderBy("rule")).alias("rank")).where(F.col("rank") <= top)
+    return (ranked.join(F.broadcast(rules), "rule")
+            .select("customer_id", "rank", F.col("offer").alias("product_code"), "because_of", "score"))
