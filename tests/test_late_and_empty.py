@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleanse, incremental
+from tidemark.operators.profile import column_profile
 from tidemark.plans.backfill import backfill_day, write_partitioned
 
 RUN = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
@@ -45,3 +46,17 @@ def test_removed_duplicates_are_counted(spark, scratch):
     out, seen_in, seen_out = cleanse.drop_exact_duplicates(rows)
     out.write.parquet(f"{scratch}/distinct")
     assert cleanse.removed_count(seen_in, seen_out) == 1
+
+
+def test_column_profile_of_nulls_repeats_and_no_rows(spark):
+    schema = "`the id` string, rows bigint, value double, day date, at timestamp, none string"
+    at = dt.datetime(2024, 5, 1, 12, 0, 0, 250, tzinfo=dt.timezone.utc)
+    rows = [("b", 10, 0.5, dt.date(2024, 1, 31), at, None), ("B", 9, None, None, at, None), ("b", 10, 0.5, dt.date(2023, 2, 1), None, None),
+            (None, None, -2.0, None, None, None), ("", 10, 0.5, None, at, None)]
+    got = [tuple(r) for r in column_profile(spark.createDataFrame(rows, schema)).collect()]
+    shown = "2024-05-01T12:00:00.000250Z"
+    assert sorted(got) == sorted([
+        ("the id", 4, 1, 3, "", "b"), ("rows", 4, 1, 2, "9", "10"), ("value", 4, 1, 2, "-2.0", "0.5"),
+        ("day", 2, 3, 2, "2023-02-01", "2024-01-31"), ("at", 3, 2, 1, shown, shown), ("none", 0, 5, 0, None, None)])
+    empty = [tuple(r) for r in column_profile(spark.createDataFrame([], schema)).collect()]
+    assert len(empty) == 6 and {r[1:] for r in empty} == {(0, 0, 0, None, None)}

@@ -47,3 +47,8 @@ def test_date_filters_reach_the_scan(spark, data_root, static_plans):
     assert "GreaterThanOrEqual(order_date,2023-01-01)" in p and "LessThan(order_date,2025-01-01)" in p
     p = plan(sm.sales_by_year_job(spark, base(data_root)))
     assert "GreaterThanOrEqual(order_date,2018-01-01)" in p
+
+
+def test_column_profile_does_not_multiply_rows_by_columns(spark, data_root, static_plans):
+    p = plan(sm.column_profile_job(spark, base(data_root)))
+    assert "Expand" not in p and "keys=[value" in p

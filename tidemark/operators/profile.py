@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,20 @@ def _as_text(c, dtype: T.DataType):
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: non-NULL and NULL counts, exact distinct non-NULL values, and
     the least and greatest value in the column's own order, shown as text
-    (ISO form for dates and timestamps). One aggregate over the table."""
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"nn{i}"), F.count(F.lit(1)).alias(f"n{i}"),
-                 F.count_distinct(c).alias(f"d{i}"),
-                 _as_text(F.min(c), f.dataType).alias(f"lo{i}"), _as_text(F.max(c), f.dataType).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    stacked = [
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"nn{i}").cast("bigint").alias("non_null"),
-                 (F.col(f"n{i}") - F.col(f"nn{i}")).cast("bigint").alias("nulls"),
-                 F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                 F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return row.select(F.explode(F.array(*stacked)).alias("p")).select("p.*")
+    (ISO form for dates and timestamps).
+
+    Each column is read and counted by value on its own, so a task holds the values
+    of one column; everything else follows from those counts. A ``df`` that is not a
+    stored table is computed once per column.
+    """
+    value, rows = F.col("value"), F.col("rows")
+    profiles = []
+    for f in df.schema.fields:
+        values = df.select(F.col(f"`{f.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+        profiles.append(values.agg(
+            F.coalesce(F.sum(F.when(value.isNotNull(), rows)), F.lit(0)).alias("non_null"),
+            F.coalesce(F.sum(F.when(value.isNull(), rows)), F.lit(0)).alias("nulls"),
+            F.count(value).alias("distinct_values"),
+            _as_text(F.min(value), f.dataType).alias("min_value"), _as_text(F.max(value), f.dataType).alias("max_value"),
+        ).select(F.lit(f.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionAll, profiles)
