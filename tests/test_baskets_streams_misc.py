@@ -56,6 +56,32 @@ def test_pairs_equal_brute_force(spark):
     assert max(Counter(r["product"] for r in top).values()) <= 2
 
 
+def test_pairs_read_the_lines_once(spark):
+    rows, _ = random_lines(spark, seed=5)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), "order_id bigint, line_no int, product_code string")
+    baskets = basket.baskets(lines)
+    assert basket.cross_sell_top(basket.basket_pairs(baskets, 0.01)).count() > 0
+    assert read.value == len(rows)
+    assert not baskets.storageLevel.useMemory
+
+
+def test_mining_leaves_kept_baskets_and_settings_alone(spark):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    baskets = basket.baskets(random_lines(spark, seed=6)[1]).persist()
+    basket.basket_pairs(baskets, 0.01)
+    assert baskets.storageLevel.useMemory and spark.conf.get(setting) == before
+    baskets.unpersist()
+    nothing = basket.baskets(spark.createDataFrame([(1, None)], "order_id bigint, product_code string"))
+    assert basket.basket_pairs(nothing, 0.01).count() == 0 and not nothing.storageLevel.useMemory
+
+
 def offer_tables(spark):
     """Orders with repeated ids, other states and NULLs, and pairs whose few distinct scores tie often."""
     rnd = random.Random(4)

cross_sell_top: read the order lines once and list the frequent sets once

Symptom: The order lines were read and shuffled three times before the first pair was known, and the frequent sets were then listed twice.
Evidence: the profiler, 0.02 GB: 10.26 million rows read, 86 MB shuffled, 3,116 task seconds a GB. FP-Growth runs an unkept query once to log its partitions and again to mine it, and the number of baskets was counted by a third run.
Fix: The baskets are kept while they are counted and mined, as FP-Growth did with its own copy, then released. A product's own count reaches its pairs through a window instead of two joins of the sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 862 s, shuffle 0.81 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 4.61 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 6529 -> 4429 s, shuffle 4.81 -> 2.60 GB, spill 1.22 -> 0.60 GB, read 13.49 -> 28.57 GB, longest task 129 -> 132 s, peak JVM execution memory of a task 533 -> 530 MB; with hot keys, at 1 GB of input CPU 690 -> 512 s, shuffle 0.75 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 4.54 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 157 -> 157 MB.

@@ -10,6 +10,8 @@ the threshold, and the threshold is applied here again on exact integers.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -32,19 +34,46 @@ def min_count(min_support: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(min_support)) * n))
 
 
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[None]:
+    """Keep the rows of ``df`` for several passes, unless the caller keeps them already.
+
+    Spark may size the kept partitions by their data, as it does for other results:
+    FP-Growth grows one group of trees per partition, and needless ones cost time.
+    """
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield
+        return
+    conf, name = df.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        df.persist()
+    finally:
+        conf.set(name, before)
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def frequent_itemsets(basket_df: DataFrame, min_support: float, max_size: int | None = None,
                       n: int | None = None) -> DataFrame:
     """Sets of products in at least ``min_support`` of the baskets: ``items``
     (sorted), ``size``, ``orders`` (baskets containing all) and ``support``.
     ``n`` is the number of baskets when already known."""
-    n = basket_df.count() if n is None else n
-    if n == 0:
-        return basket_df.sparkSession.createDataFrame(
-            [], "items array<string>, size int, orders bigint, support double")
-    need = min_count(min_support, n)
-    # A slightly lower fraction for FP-Growth (which rounds up a float product),
-    # then the exact integer threshold.
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, minConfidence=1.0).fit(basket_df)
+    with _kept(basket_df):
+        n = basket_df.count() if n is None else n
+        if n == 0:
+            return basket_df.sparkSession.createDataFrame(
+                [], "items array<string>, size int, orders bigint, support double")
+        need = min_count(min_support, n)
+        # A slightly lower fraction for FP-Growth (which rounds up a float product),
+        # then the exact integer threshold.
+        model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, minConfidence=1.0).fit(basket_df)
+        # FP-Growth lists sets only when they are read. Reading one shuffles its trees while
+        # the baskets are kept; all later reads start from those trees.
+        model.freqItemsets.take(1)
     sets = model.freqItemsets.where(F.col("freq") >= need)
     if max_size is not None:
         sets = sets.where(F.size("items") <= max_size)
@@ -56,14 +85,15 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float, max_size: int |
 def basket_pairs(basket_df: DataFrame, min_support: float) -> DataFrame:
     """Product pairs a < b bought together in at least ``min_support`` of the
     baskets, with support, confidence both ways and lift."""
-    n = basket_df.count()
-    sets = frequent_itemsets(basket_df, min_support, max_size=2, n=n)
-    singles = sets.where("size = 1").select(F.col("items")[0].alias("item"), F.col("orders").alias("n_item"))
-    pairs = sets.where("size = 2").select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("orders").alias("orders_ab"))
-    a = singles.select(F.col("item").alias("product_a"), F.col("n_item").alias("n_a"))
-    b = singles.select(F.col("item").alias("product_b"), F.col("n_item").alias("n_b"))
-    j = pairs.join(a, "product_a").join(b, "product_b")
+    with _kept(basket_df):
+        n = basket_df.count()
+        sets = frequent_itemsets(basket_df, min_support, max_size=2, n=n)
+    # A product's own count reaches its pairs through a window, so the sets are listed once.
+    own = F.max(F.when(F.col("size") == 1, F.col("orders"))).over(Window.partitionBy("item"))
+    members = sets.select("items", "size", "orders", F.explode("items").alias("item")).withColumn("n_item", own).where("size = 2")
+    a, b = F.col("items")[0], F.col("items")[1]
+    j = members.groupBy(a.alias("product_a"), b.alias("product_b"), F.col("orders").alias("orders_ab")).agg(
+        F.max(F.when(F.col("item") == a, F.col("n_item"))).alias("n_a"), F.max(F.when(F.col("item") == b, F.col("n_item"))).alias("n_b"))
     total = F.lit(float(n))
     support = F.col("orders_ab") / total
     return j.select(
